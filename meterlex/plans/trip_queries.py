@@ -271,3 +271,54 @@ def validate_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_valid_and_quarantine(
         load_trips(spark, data_dir), new_output_dir(spark, "validated_trips")
     )
+
+
+# --- approximate statistics, zone network and models ----------------------------------------------
+
+
+def approx_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterlex.operators.approx import approx_trip_duration_quantiles as run
+
+    return run(_clean(spark, data_dir))
+
+
+def approx_fare_quantiles_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterlex.operators.approx import approx_fare_quantiles_by_zone as run
+
+    return run(_clean(spark, data_dir))
+
+
+def approx_distinct_routes_per_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterlex.operators.approx import approx_distinct_routes_per_vendor as run
+
+    return run(load_trips(spark, data_dir))
+
+
+def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterlex.operators.zone_graph import zone_pagerank as run
+
+    return run(_clean(spark, data_dir))
+
+
+def zone_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterlex.operators.zone_graph import zone_components as run
+
+    return run(_clean(spark, data_dir))
+
+
+def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterlex.operators.learning import zone_demand_clusters as run
+
+    return run(_clean(spark, data_dir), load_zones(spark, data_dir))
+
+
+def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterlex.operators.learning import fare_regression as run
+
+    return run(_clean(spark, data_dir))
+
+
+def trip_duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterlex.operators.learning import trip_duration_regression as run
+
+    return run(_clean(spark, data_dir), load_zones(spark, data_dir))

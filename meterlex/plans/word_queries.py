@@ -163,3 +163,20 @@ def approx_distinct_tokens_per_file(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return wd.approx_top_words(_tagged(spark, data_dir))
+
+
+def word_category_guesser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn word categories from the spelling of dictionary lemmas, then guess the
+    category of every non-empty kept token the dictionary cannot place.
+
+    Returns (token, n, files, guessed_category, confidence) for those unknown tokens.
+    """
+    from meterlex.operators import learning as ml
+
+    d = _dictionary(spark, data_dir)
+    model = ml.train_category_guesser(ml.category_training_rows(first_senses(d.lexicon)))
+    vocab = lx.annotate(tk.vocabulary_counts(_kept(spark, data_dir, d)), _notes(d))
+    unknown = wd.unknown_words(vocab).withColumn("word", F.col("token"))
+    return ml.guess_categories(model, unknown).select(
+        "token", "n", "files", "guessed_category", "confidence"
+    )
