@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -163,8 +164,8 @@ def zone_demand_clusters(
 
     Each zone becomes a 168-dimensional vector: its share of trips in each
     (ISO weekday, hour) slot, so zones with similar rhythms cluster together
-    whatever their volume. The vector is built by a pivot on the slot number over
-    the zone x slot aggregate; k-means runs distributed over the zone vectors.
+    whatever their volume. The vector is built from the zone x slot aggregate, whose per-zone lists hold at most 168 entries; k-means
+    runs distributed over the zone vectors.
     """
     slot = (iso_weekday(F.col("pickup_ts")) - 1) * 24 + F.hour("pickup_ts")
     counts = (
@@ -172,17 +173,17 @@ def zone_demand_clusters(
         .groupBy("pu_location_id", slot.alias("slot"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    slots = list(range(168))
-    wide = counts.groupBy("pu_location_id").pivot("slot", slots).agg(F.first("n")).na.fill(0)
-    slot_cols = [str(s) for s in slots]
-    total = sum(F.col(c) for c in slot_cols)
-    shares = wide.select(
-        "pu_location_id",
-        total.alias("trips"),
-        *[(F.col(c) / total).alias(f"s{c}") for c in slot_cols],
-    ).where(F.col("trips") >= min_trips)
-    data = VectorAssembler(inputCols=[f"s{c}" for c in slot_cols], outputCol="features").transform(
-        shares
+    # At most 168 (slot, count) entries per zone: a bounded list per group.
+    per_zone = counts.groupBy("pu_location_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("_m"),
+        F.sum("n").alias("trips"),
+    )
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(167)),
+        lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0)) / F.col("trips"),
+    )
+    data = per_zone.where(F.col("trips") >= min_trips).select(
+        "pu_location_id", "trips", array_to_vector(shares).alias("features")
     )
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
     labelled = model.transform(data).select("pu_location_id", "trips", "cluster")

@@ -33,7 +33,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-8,
     max_iter: int = 1000,
-    check_every: int = 25,
+    check_every: int = 5,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """(node, rank): PageRank of a weighted directed graph, ranks summing to 1.
