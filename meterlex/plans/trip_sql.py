@@ -453,3 +453,24 @@ SELECT vendor_id, count(*) AS trips,
        CAST(count(DISTINCT (pu_location_id, do_location_id)) AS DOUBLE) AS distinct_routes
 FROM labelled GROUP BY vendor_id"""
 )
+
+# Components by reachability over links in both directions; a zone seen only on
+# trips that start and end in it is its own component.
+ZONE_COMPONENTS = (
+    CLEAN
+    + """,
+nodes AS (SELECT pu_location_id AS node FROM clean UNION SELECT do_location_id FROM clean),
+links AS (
+  SELECT DISTINCT pu_location_id AS a, do_location_id AS b FROM clean WHERE pu_location_id <> do_location_id
+  UNION SELECT DISTINCT do_location_id, pu_location_id FROM clean WHERE pu_location_id <> do_location_id
+),
+reach AS (
+  SELECT * FROM (WITH RECURSIVE r(start, node) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT r.start, l.b FROM r JOIN links l ON l.a = r.node
+  ) SELECT * FROM r)
+),
+comp AS (SELECT start AS location_id, min(node) AS component_id FROM reach GROUP BY start)
+SELECT location_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp"""
+)
