@@ -322,3 +322,8 @@ def trip_duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     from meterlex.operators.learning import trip_duration_regression as run
 
     return run(_clean(spark, data_dir), load_zones(spark, data_dir))
+
+
+def vendor_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor x month summary of cleaned trips that every vendor report derives from."""
+    return _summary(spark, data_dir)

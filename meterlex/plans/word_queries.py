@@ -17,7 +17,7 @@ from meterlex.operators import tokens as tk
 from meterlex.operators import words as wd
 from meterlex.sources.lexical import (
     Dictionary,
-    dictionary_checks,
+    dictionary_checks as dictionary_checks_of,
     lexicon_first_senses as first_senses,
     load_dictionary,
 )
@@ -78,7 +78,7 @@ def lexicon_first_senses(spark: SparkSession, data_dir: str) -> DataFrame:
     form annotations as lookup tables, and return the first-sense table."""
     d = _dictionary(spark, data_dir)
     out = new_output_dir(spark, "lexicon")
-    dictionary_checks(d).write.mode("overwrite").parquet(f"{out}/checks")
+    dictionary_checks_of(d).write.mode("overwrite").parquet(f"{out}/checks")
     first_senses(d.lexicon).write.mode("overwrite").parquet(f"{out}/first_senses")
     lx.annotations(d).write.mode("overwrite").parquet(f"{out}/annotations")
     return spark.read.parquet(f"{out}/first_senses")
@@ -180,3 +180,8 @@ def word_category_guesser(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.guess_categories(model, unknown).select(
         "token", "n", "files", "guessed_category", "confidence"
     )
+
+
+def dictionary_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data checks over the stop list and dictionary tables: (table, check, failing_rows)."""
+    return dictionary_checks_of(_dictionary(spark, data_dir))
