@@ -198,13 +198,15 @@ def zone_demand_clusters(
 # --- word categories from spelling ---------------------------------------------------------------
 
 
-def spelling_features(word: Column) -> Column:
-    """Array of spelling cues of a word: its endings of 1-4 letters, its first two
-    letters and its length bucket."""
-    parts = [F.concat(F.lit(f"e{i}:"), F.expr(f"right(w, {i})")) for i in range(1, 5)]
-    parts.append(F.concat(F.lit("b2:"), F.expr("left(w, 2)")))
-    parts.append(F.concat(F.lit("len:"), F.least(F.length("w"), F.lit(12)).cast("string")))
-    return F.array(*parts)
+def spelling_features(word: Column, longest_ending: int = 2) -> Column:
+    """Array of spelling cues of a word: its endings of 1 to ``longest_ending`` letters.
+
+    Short endings carry the signal (such as '-ly' for adverbs); longer endings and
+    other letters mostly identify single words and make the model overfit.
+    """
+    return F.array(
+        *[F.concat(F.lit(f"e{i}:"), F.substring(word, -i, i)) for i in range(1, longest_ending + 1)]
+    )
 
 
 def category_training_rows(first_senses: DataFrame) -> DataFrame:
@@ -229,15 +231,15 @@ CATEGORY_LABELS = ("noun", "verb", "adjective", "adverb")
 
 
 def _with_features(words: DataFrame) -> DataFrame:
-    feats = words.withColumn("w", F.col("word")).withColumn("cues", spelling_features(F.col("w")))
-    return HashingTF(inputCol="cues", outputCol="features", numFeatures=1 << 16).transform(feats)
+    feats = words.withColumn("cues", spelling_features(F.col("word")))
+    return HashingTF(inputCol="cues", outputCol="features", numFeatures=1 << 14).transform(feats)
 
 
 def train_category_guesser(training: DataFrame):
     """Fit a multinomial logistic regression from spelling cues to word category."""
     label_of = F.array_position(F.array(*[F.lit(c) for c in CATEGORY_LABELS]), F.col("category")) - 1
     data = _with_features(training).withColumn("label", label_of.cast("double"))
-    return LogisticRegression(maxIter=60, regParam=1e-3, family="multinomial").fit(data)
+    return LogisticRegression(maxIter=50, regParam=1e-2, family="multinomial").fit(data)
 
 
 def guess_categories(model, words: DataFrame) -> DataFrame:
