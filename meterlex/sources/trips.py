@@ -62,6 +62,17 @@ REPORT_COLUMNS = [
     "month",
 ]
 
+# Column names used in delivered monthly files, mapped to the declared names
+# (matched case-insensitively).
+FILE_COLUMN_NAMES = {
+    "vendorid": "vendor_id",
+    "tpep_pickup_datetime": "pickup_ts",
+    "tpep_dropoff_datetime": "dropoff_ts",
+    "ratecodeid": "rate_code_id",
+    "pulocationid": "pu_location_id",
+    "dolocationid": "do_location_id",
+}
+
 ZONE_SCHEMA = StructType(
     [
         StructField("location_id", LongType()),
@@ -96,9 +107,13 @@ def read_monthly_file(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is read on its own and cast before any union, so a column stored as a
     narrower type (or in another case or order) in one month cannot break the read.
+    File column names such as ``VendorID`` are mapped to the declared names, and
     ``source_file`` comes from the file name when the file does not carry it.
     """
     df = spark.read.parquet(path)
+    df = df.select(
+        *[F.col(c).alias(FILE_COLUMN_NAMES.get(c.lower(), c)) for c in df.columns]
+    )
     has_label = any(c.lower() == "source_file" for c in df.columns)
     typed = conform(df, RAW_TRIP_SCHEMA)
     if not has_label:
