@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlex.config import cut_lineage
 from meterlex.functions.money import ratio
 
 
@@ -252,7 +253,8 @@ def surcharge_impact(clean: DataFrame, rate: float = 0.02, card_code: int = 1) -
     amount = F.col("total_amount")
     after = F.when(F.col("payment_type") == card_code, surcharged(amount, rate)).otherwise(amount)
     moving = F.coalesce(is_moving(), F.lit(False))
-    cells = (
+    # Materialised once: both above-average tests and the per-vendor sums read it.
+    cells = cut_lineage(
         clean.withColumn("_after", after)
         .groupBy("vendor_id", "month")
         .agg(

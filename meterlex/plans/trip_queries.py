@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlex.config import new_output_dir
+from meterlex.config import cut_lineage, new_output_dir
 from meterlex.operators import cleaning
 from meterlex.operators import trip_profiles as tp
 from meterlex.operators import trip_summary as ts
@@ -32,7 +32,13 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ts.vendor_month_summary(_clean(spark, data_dir))
+    """The vendor x month summary, materialised once in the shared checkpoint folder.
+
+    Reports use it several times (ratios, the overall mean as a scalar subquery, the
+    above-average set); each use would otherwise prune it differently and rescan the
+    trips. Materialising it makes every vendor report one scan of the trips.
+    """
+    return cut_lineage(ts.vendor_month_summary(_clean(spark, data_dir)))
 
 
 def _earnings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,11 +107,7 @@ def above_average_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_of_above_average_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
-    above = ts.above_average_vendors(
-        ts.earnings_per_mile_monthly(ts.vendor_month_summary(clean))
-    )
-    return ts.trips_of_vendors(clean, above)
+    return ts.trips_of_vendors(_clean(spark, data_dir), _above(spark, data_dir))
 
 
 # --- cancellations ------------------------------------------------------------------------
