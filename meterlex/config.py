@@ -32,16 +32,17 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/meterlex/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and start a new lineage.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
-    Used by iterative jobs so that a lost executor recomputes one step, not the
-    whole history, and so that plans stay short.
+    Used where a result is reused or iterated on: the plan restarts from the written
+    table, so a lost executor recomputes from there rather than from the sources, and
+    iterative plans stay short. Writing a table is one pass; an eager RDD checkpoint
+    would compute its input twice (once to count, once to save).
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def join_small(

@@ -164,8 +164,9 @@ def zone_demand_clusters(
 
     Each zone becomes a 168-dimensional vector: its share of trips in each
     (ISO weekday, hour) slot, so zones with similar rhythms cluster together
-    whatever their volume. The vector is built from the zone x slot aggregate, whose per-zone lists hold at most 168 entries; k-means
-    runs distributed over the zone vectors.
+    whatever their volume. The vector is built from the zone x slot aggregate,
+    whose per-zone lists hold at most 168 entries; k-means runs distributed over
+    the zone vectors.
     """
     slot = (iso_weekday(F.col("pickup_ts")) - 1) * 24 + F.hour("pickup_ts")
     counts = (

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlex.config import join_small
+from meterlex.config import cut_lineage, join_small
 from meterlex.sources.lexical import Dictionary, lexicon_first_senses
 
 # Word category of a first sense's part of speech; anything else (such as 's',
@@ -33,9 +33,14 @@ DEFAULT_CATEGORY = "noun"
 CATEGORY_POS_ORDER = ("n", "v", "a", "r")
 
 
-def lemma_candidates(d: Dictionary) -> DataFrame:
-    """Every counting candidate (form, pos, lemma, ord) the dictionary allows."""
-    entries = lexicon_first_senses(d.lexicon).select("lemma", "pos")
+def lemma_candidates(d: Dictionary, entries: DataFrame | None = None) -> DataFrame:
+    """Every counting candidate (form, pos, lemma, ord) the dictionary allows.
+
+    ``entries`` are the distinct (lemma, pos) pairs of the lexicon; they are derived
+    from ``d.lexicon`` when not given.
+    """
+    if entries is None:
+        entries = lexicon_first_senses(d.lexicon).select("lemma", "pos")
     itself = entries.select(F.col("lemma").alias("form"), "pos", "lemma", F.lit(0).alias("ord"))
     exceptions = d.exceptions.where(
         F.col("form").isNotNull() & F.col("lemma").isNotNull() & F.col("ord").isNotNull()
@@ -54,37 +59,55 @@ def lemma_candidates(d: Dictionary) -> DataFrame:
     return itself.unionByName(listed_exceptions).unionByName(by_rule)
 
 
-def _best(candidates: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
-    """The candidate row with the smallest ``order`` per ``key``."""
-    return candidates.groupBy(*key).agg(
-        F.min(F.struct(*order, F.col("lemma").alias("_lemma"), F.col("pos").alias("_pos"))).alias("_b")
-    )
+def _pick(order: list[Column]) -> Column:
+    """A struct that orders candidates by ``order`` and carries the lemma and pos."""
+    return F.struct(*order, F.col("lemma").alias("_lemma"), F.col("pos").alias("_pos"))
 
 
-def lemma_map(candidates: DataFrame, pos: str) -> DataFrame:
-    """(form, lemma) = L(form, pos) for every form with a counting candidate under pos."""
-    best = _best(
-        candidates.where(F.col("pos") == pos),
-        ["form"],
-        [F.length("lemma").alias("_len"), F.col("ord").alias("_ord")],
+def _best_per_form(candidates: DataFrame) -> DataFrame:
+    """Per form, in one aggregation: the noun lemma L(form, 'n'), the verb lemma
+    L(form, 'v') and the (lemma, pos) that decides the category.
+
+    L(f, p) takes the fewest characters, then the lowest order. The category comes
+    from the first part of speech in n, v, a, r order with a candidate, then the
+    lowest order, fewer characters and code points. Minima over structs skip the
+    NULLs that the conditions leave for other parts of speech.
+    """
+    length, order = F.length("lemma").alias("_len"), F.col("ord").alias("_ord")
+    rank = F.array_position(
+        F.array(*[F.lit(p) for p in CATEGORY_POS_ORDER]), F.col("pos")
+    ).alias("_rank")
+    return candidates.groupBy("form").agg(
+        F.min(F.when(F.col("pos") == "n", _pick([length, order]))).alias("_n"),
+        F.min(F.when(F.col("pos") == "v", _pick([length, order]))).alias("_v"),
+        F.min(_pick([rank, order, length])).alias("_c"),
     )
-    return best.select("form", F.col("_b._lemma").alias("lemma"))
 
 
-def category_map(candidates: DataFrame, d: Dictionary) -> DataFrame:
-    """(form, category) for every form with a counting candidate under some pos.
+def annotations(d: Dictionary) -> DataFrame:
+    """Per form with any counting candidate: its noun lemma, counted word and category.
 
-    The first part of speech in n, v, a, r order with a counting candidate decides;
-    of its candidates the lowest order wins (then fewer characters, then code
-    points), and the part of speech of that entry's first sense gives the category.
+    noun_lemma = L(form, 'n'); word = L(noun_lemma, 'v'); category from the first
+    sense of the deciding (lemma, pos). A form absent from this table is unknown to
+    the dictionary: its noun lemma and word are the form itself and its category is
+    noun. The table is derived from the dictionary alone, so its size is bounded by
+    the dictionary's, whatever the corpus.
+
+    Plan: the first-sense table and the per-form winners are each computed once
+    (three shuffles in all), then the verb pass is a lookup of the per-form table
+    by the noun lemma and the category a lookup of the first-sense table.
     """
-    rank = F.array_position(F.array(*[F.lit(p) for p in CATEGORY_POS_ORDER]), F.col("pos"))
-    best = _best(
-        candidates,
-        ["form"],
-        [rank.alias("_rank"), F.col("ord").alias("_ord"), F.length("lemma").alias("_len")],
-    ).select("form", F.col("_b._lemma").alias("lemma"), F.col("_b._pos").alias("pos"))
-    senses = lexicon_first_senses(d.lexicon).select("lemma", "pos", "first_sense_pos")
+    senses = lexicon_first_senses(d.lexicon)
+    best = _best_per_form(lemma_candidates(d, senses.select("lemma", "pos")))
+    per_form = best.select(
+        "form",
+        F.coalesce(F.col("_n._lemma"), F.col("form")).alias("noun_lemma"),
+        F.col("_c._lemma").alias("_c_lemma"),
+        F.col("_c._pos").alias("_c_pos"),
+    )
+    verbs = best.where(F.col("_v").isNotNull()).select(
+        F.col("form").alias("noun_lemma"), F.col("_v._lemma").alias("_verb")
+    )
     category = F.coalesce(
         F.element_at(
             F.create_map(*[x for kv in CATEGORY_OF_SENSE.items() for x in map(F.lit, kv)]),
@@ -92,34 +115,27 @@ def category_map(candidates: DataFrame, d: Dictionary) -> DataFrame:
         ),
         F.lit(DEFAULT_CATEGORY),
     )
-    return best.join(senses, ["lemma", "pos"], "left").select("form", category.alias("category"))
+    first = senses.select(
+        F.col("lemma").alias("_c_lemma"), F.col("pos").alias("_c_pos"), "first_sense_pos"
+    )
+    return (
+        per_form.join(verbs, "noun_lemma", "left")
+        .join(first, ["_c_lemma", "_c_pos"], "left")
+        .select(
+            "form",
+            "noun_lemma",
+            F.coalesce(F.col("_verb"), F.col("noun_lemma")).alias("word"),
+            category.alias("category"),
+        )
+    )
 
 
-def annotations(d: Dictionary) -> DataFrame:
-    """Per form with any counting candidate: its noun lemma, counted word and category.
-
-    noun_lemma = L(form, 'n'); word = L(noun_lemma, 'v'); category as in
-    :func:`category_map`. A form absent from this table is unknown to the
-    dictionary: its noun lemma and word are the form itself and its category is
-    noun. The table is derived from the dictionary alone, so its size is bounded by
-    the dictionary's, whatever the corpus.
-    """
-    cands = lemma_candidates(d)
-    nouns = lemma_map(cands, "n").withColumnRenamed("lemma", "noun_lemma")
-    verbs = lemma_map(cands, "v")
-    categories = category_map(cands, d)
-    forms = cands.select("form").distinct()
-    with_noun = forms.join(nouns, "form", "left").withColumn(
-        "noun_lemma", F.coalesce(F.col("noun_lemma"), F.col("form"))
-    )
-    with_word = with_noun.join(
-        verbs.select(F.col("form").alias("noun_lemma"), F.col("lemma").alias("word")),
-        "noun_lemma",
-        "left",
-    ).withColumn("word", F.coalesce(F.col("word"), F.col("noun_lemma")))
-    return with_word.join(categories, "form", "left").select(
-        "form", "noun_lemma", "word", F.coalesce("category", F.lit(DEFAULT_CATEGORY)).alias("category")
+def lemma_map(candidates: DataFrame, pos: str) -> DataFrame:
+    """(form, lemma) = L(form, pos) for every form with a counting candidate under pos."""
+    best = candidates.where(F.col("pos") == pos).groupBy("form").agg(
+        F.min(_pick([F.length("lemma").alias("_len"), F.col("ord").alias("_ord")])).alias("_b")
     )
+    return best.select("form", F.col("_b._lemma").alias("lemma"))
 
 
 def annotate(tokens: DataFrame, notes: DataFrame, token_col: str = "token") -> DataFrame:

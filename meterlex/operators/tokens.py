@@ -38,6 +38,11 @@ def remove_stopwords(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     return join_small(tokens, stops, "token", "left_anti").select(*tokens.columns)
 
 
+def drop_empty_tokens(tokens: DataFrame) -> DataFrame:
+    """Drop only the empty token; a token of a tab or of symbols stays (no trimming)."""
+    return tokens.where(F.col("token") != "")
+
+
 def kept_tokens(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Normalise, split and drop stop words: the token stream every word count uses."""
     return remove_stopwords(tokenize(normalize_text(lines)), stop_words)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlex.config import cut_lineage
+from meterlex.config import cut_lineage, join_small
 from meterlex.functions.money import ratio
 
 
@@ -125,10 +125,10 @@ def trips_of_vendors(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     """Trips whose vendor_id is one of ``vendors``; a NULL vendor never matches.
 
     A semi-join: each trip is kept at most once, whatever the right side holds.
-    The vendor side is a small aggregate, so adaptive execution broadcasts it
-    after measuring it.
+    The vendor side has one row per vendor; it is broadcast after its row count is
+    checked, so the trips are filtered map-side without a shuffle.
     """
-    return trips.join(vendors.select("vendor_id"), "vendor_id", "left_semi")
+    return join_small(trips, vendors.select("vendor_id"), "vendor_id", "left_semi")
 
 
 # --- cancellations -----------------------------------------------------------------

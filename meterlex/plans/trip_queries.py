@@ -329,3 +329,35 @@ def trip_duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor x month summary of cleaned trips that every vendor report derives from."""
     return _summary(spark, data_dir)
+
+
+# --- single repair steps -------------------------------------------------------------------------
+
+
+def _raw_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_trips(spark, data_dir).select(*REPORT_COLUMNS)
+
+
+def scan_trips_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trip table under the declared schema, labelled with its file month."""
+    return load_trips(spark, data_dir)
+
+
+def recode_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.recode_payment_type(_raw_report_columns(spark, data_dir))
+
+
+def zero_no_charge_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.zero_no_charge_amount(_raw_report_columns(spark, data_dir))
+
+
+def abs_negative_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.abs_negative_amount(_raw_report_columns(spark, data_dir))
+
+
+def swap_reversed_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.swap_reversed_times(_raw_report_columns(spark, data_dir))
+
+
+def normalize_zero_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.normalize_zero_duration(_raw_report_columns(spark, data_dir))

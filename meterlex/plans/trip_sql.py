@@ -474,3 +474,43 @@ reach AS (
 comp AS (SELECT start AS location_id, min(node) AS component_id FROM reach GROUP BY start)
 SELECT location_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comp"""
 )
+
+SCAN_TRIPS_PARQUET = "WITH" + LABELLED + "\nSELECT * EXCLUDE (file_year) FROM labelled"
+
+_RAW_COLUMNS = (
+    "vendor_id, pickup_ts, dropoff_ts, trip_distance, pu_location_id, do_location_id, "
+    "payment_type, total_amount, source_file, month"
+)
+
+RECODE_PAYMENT_TYPE = (
+    "WITH" + LABELLED + f"""
+SELECT * REPLACE (CASE WHEN payment_type = 0 THEN 2 ELSE payment_type END AS payment_type)
+FROM (SELECT {_RAW_COLUMNS} FROM labelled)"""
+)
+
+ZERO_NO_CHARGE_AMOUNT = (
+    "WITH" + LABELLED + f"""
+SELECT * REPLACE (CASE WHEN payment_type = 3 THEN 0.0 ELSE total_amount END AS total_amount)
+FROM (SELECT {_RAW_COLUMNS} FROM labelled)"""
+)
+
+ABS_NEGATIVE_AMOUNT = (
+    "WITH" + LABELLED + f"""
+SELECT * REPLACE (CASE WHEN total_amount < 0 THEN -total_amount ELSE total_amount END AS total_amount)
+FROM (SELECT {_RAW_COLUMNS} FROM labelled)"""
+)
+
+SWAP_REVERSED_TIMES = (
+    "WITH" + LABELLED + f"""
+SELECT * REPLACE (CASE WHEN pickup_ts > dropoff_ts THEN dropoff_ts ELSE pickup_ts END AS pickup_ts,
+                  CASE WHEN pickup_ts > dropoff_ts THEN pickup_ts ELSE dropoff_ts END AS dropoff_ts)
+FROM (SELECT {_RAW_COLUMNS} FROM labelled)"""
+)
+
+NORMALIZE_ZERO_DURATION = (
+    "WITH" + LABELLED + f"""
+SELECT * REPLACE (CASE WHEN pickup_ts = dropoff_ts THEN 0.0 ELSE trip_distance END AS trip_distance,
+                  CASE WHEN pickup_ts = dropoff_ts THEN pu_location_id ELSE do_location_id END
+                    AS do_location_id)
+FROM (SELECT {_RAW_COLUMNS} FROM labelled)"""
+)

@@ -185,3 +185,8 @@ def word_category_guesser(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data checks over the stop list and dictionary tables: (table, check, failing_rows)."""
     return dictionary_checks_of(_dictionary(spark, data_dir))
+
+
+def drop_empty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept tokens without the empty token (tabs and symbols stay)."""
+    return tk.drop_empty_tokens(_kept(spark, data_dir))

@@ -228,3 +228,5 @@ DISTINCT_TOKENS_PER_FILE_EXACT = (
 SELECT file_name, count(*) AS tokens, CAST(count(DISTINCT token) AS DOUBLE) AS distinct_tokens
 FROM kept WHERE token <> '' GROUP BY file_name"""
 )
+
+DROP_EMPTY_TOKENS = "WITH" + LINES + "\nSELECT * FROM kept WHERE token <> ''"

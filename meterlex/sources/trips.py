@@ -92,6 +92,12 @@ def with_file_month(trips: DataFrame) -> DataFrame:
     return trips.withColumn("month", file_month(F.col("source_file")))
 
 
+def tag_month(trips: DataFrame, label) -> DataFrame:
+    """Label every row of one monthly file with a constant month ``label`` (a number
+    1-12 or a month name), as when files are labelled by hand rather than by name."""
+    return trips.withColumn("month", F.lit(label))
+
+
 def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table of ``data_dir`` under the declared schema, labelled with ``month``."""
     return with_file_month(read_table(spark, data_dir, "taxi_trips", RAW_TRIP_SCHEMA))
