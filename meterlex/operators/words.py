@@ -177,11 +177,12 @@ def approx_top_words(tagged: DataFrame, share: float = 0.005, slack: float = 0.0
     ``share`` and none below ``share - 2 * slack``.
     """
     spark = tagged.sparkSession
+    counts = word_counts(tagged)
+    # The total is the sum of the same counts, so both sides share one aggregate.
     return spark.sql(
         "SELECT word, n AS n_est FROM {counts} "
-        "WHERE n >= (SELECT count(*) FROM {tagged}) * {threshold}",
-        counts=word_counts(tagged),
-        tagged=tagged,
+        "WHERE n >= (SELECT sum(n) FROM {counts}) * {threshold}",
+        counts=counts,
         threshold=share - slack,
     )
 

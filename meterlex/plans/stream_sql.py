@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final tables of the streaming and
+"""Expected-result SQL (DuckDB dialect) for the final tables of the streaming and
 incremental jobs: once every row has arrived, each equals a batch result."""
 
 from meterlex.plans import trip_sql, word_sql

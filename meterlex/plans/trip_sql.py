@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each trip query returns.
+"""Expected-result SQL (DuckDB dialect): what each trip query returns.
 
 Each constant is a complete query over the raw tables ``taxi_trips`` and
 ``taxi_zones``; tests run it in DuckDB and compare with the Spark job of the same

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each corpus query returns.
+"""Expected-result SQL (DuckDB dialect): what each corpus query returns.
 
 The SQL generates lemma candidates forwards, from each token through its exceptions
 or suffix rules, exactly as the definition reads; the Spark jobs instead derive the

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with reference SQL run in DuckDB."""
+"""Helpers to compare a Spark result with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -81,11 +81,11 @@ def assert_same_bag(spark_df, data_dir: str, sql: str, columns: list[str] | None
     """
     cols, ref_rows = duckdb_rows(data_dir, sql)
     columns = columns or spark_df.columns
-    assert set(columns) <= set(cols), f"reference lacks {set(columns) - set(cols)}"
+    assert set(columns) <= set(cols), f"expected-result SQL lacks {set(columns) - set(cols)}"
     idx = [cols.index(c) for c in columns]
     ref = [tuple(_norm(r[i]) for i in idx) for r in ref_rows]
     got = [tuple(_norm(r[c]) for c in columns) for r in spark_df.select(*columns).collect()]
-    assert len(got) == len(ref), f"row count {len(got)} != reference {len(ref)}"
+    assert len(got) == len(ref), f"row count {len(got)} != expected {len(ref)}"
     got.sort(key=_sort_key)
     ref.sort(key=_sort_key)
     for g, r in zip(got, ref):

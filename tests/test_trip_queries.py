@@ -1,4 +1,4 @@
-"""Each trip job against its reference SQL, on the sf0.01 tables and the odd-rows tables."""
+"""Each trip job against its expected-result SQL, on the sf0.01 tables and the odd-rows tables."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_expected_sql(spark, sf001, name):
     df = getattr(q, name)(spark, sf001)
     assert_same_bag(df, sf001, CASES[name])
 
@@ -78,6 +78,6 @@ def test_matches_reference_sql(spark, sf001, name):
         "zone_earnings_monthly",
     ],
 )
-def test_odd_rows_match_reference_sql(spark, odd_dir, name):
+def test_odd_rows_match_expected_sql(spark, odd_dir, name):
     df = getattr(q, name)(spark, odd_dir)
     assert_same_bag(df, odd_dir, CASES[name])

@@ -1,4 +1,4 @@
-"""Each corpus job against its reference SQL on the sf0.01 tables."""
+"""Each corpus job against its expected-result SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -33,6 +33,14 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_expected_sql(spark, sf001, name):
     df = getattr(q, name)(spark, sf001)
     assert_same_bag(df, sf001, CASES[name])
+
+
+@pytest.mark.parametrize(
+    "name", ["remove_stopwords", "vocabulary_counts", "tag_tokens", "word_counts", "unknown_words"]
+)
+def test_odd_rows_match_expected_sql(spark, odd_dir, name):
+    df = getattr(q, name)(spark, odd_dir)
+    assert_same_bag(df, odd_dir, CASES[name])
