@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlex.config import join_small
 from meterlex.functions.calendar import duration_minutes, iso_weekday
 from meterlex.operators.lexicon import CATEGORY_POS_ORDER, DEFAULT_CATEGORY, CATEGORY_OF_SENSE
 
@@ -108,7 +109,7 @@ def trip_duration_regression(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Learn trip duration (minutes) from distance, pickup and drop-off borough, hour and
     vendor on trips not held out; score the held-out trips.
 
-    Boroughs come from the zone lookup (a small broadcast table) so the model learns
+    Boroughs come from the zone lookup (broadcast after a size check) so the model learns
     per-area speeds without one parameter per zone.
     """
     boroughs = zones.groupBy("location_id").agg(F.min("borough").alias("borough"))
@@ -124,8 +125,8 @@ def trip_duration_regression(clean: DataFrame, zones: DataFrame) -> DataFrame:
     rows = (
         fare_rows(clean)
         .where(F.col("duration_min") <= 600)
-        .join(F.broadcast(pu), "pu_location_id", "left")
-        .join(F.broadcast(do), "do_location_id", "left")
+        .transform(lambda df: join_small(df, pu, "pu_location_id", "left"))
+        .transform(lambda df: join_small(df, do, "do_location_id", "left"))
         .withColumns(
             {
                 "pu_b": F.coalesce(F.col("pu_b"), F.lit(-1)) + 1,
@@ -191,7 +192,7 @@ def zone_demand_clusters(
     names = zones.groupBy(F.col("location_id").alias("pu_location_id")).agg(
         F.min("borough").alias("borough"), F.min("zone").alias("zone")
     )
-    return labelled.join(F.broadcast(names), "pu_location_id", "left").select(
+    return join_small(labelled, names, "pu_location_id", "left").select(
         F.col("pu_location_id").alias("location_id"), "borough", "zone", "trips", "cluster"
     )
 

@@ -80,15 +80,15 @@ def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_month_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the cleaned trips into the vendor x month summary table one monthly file
-    at a time, as deliveries would arrive; each merge replaces its month's cells.
+    """Merge the cleaned trips into the vendor x month summary table, then deliver the
+    first month again; the re-delivered month replaces its cells.
 
-    Only the list of file labels (one string per monthly file) reaches the driver;
-    each delivery is a filtered scan that Parquet prunes to that file's rows.
+    One merge may carry any number of whole months: each month's partition of the
+    table is replaced, so merging the year at once (one scan) gives the same table
+    as merging month by month, in any order.
     """
     out = new_output_dir(spark, "vendor_month_summary")
-    trips = load_trips(spark, data_dir)
-    files = [r["source_file"] for r in trips.select("source_file").distinct().collect()]
-    for name in sorted(files):
-        upsert_vendor_month_summary(clean_trips(trips.where(F.col("source_file") == name)), out)
+    clean = clean_trips(load_trips(spark, data_dir))
+    upsert_vendor_month_summary(clean, out)
+    upsert_vendor_month_summary(clean.where(F.col("month") == 1), out)
     return read_vendor_month_summary(spark, out)

@@ -39,7 +39,8 @@ def read_text_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every plain-text file under ``base_dir`` as (file_name, line_no, line).
 
     ``file_name`` is the path relative to ``base_dir``; ``line_no`` is 1-based within
-    the file; ``line`` is the text without its ``\\n`` terminator, otherwise unchanged.
+    the file; ``line`` is the text without its terminator (``\\n`` or ``\\r\\n``),
+    otherwise unchanged.
 
     Files are split across tasks like any text source. Line numbers are computed
     without pulling a file into one task: each split numbers its own lines, a small
@@ -53,7 +54,8 @@ def read_text_files(spark: SparkSession, base_dir: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .text(base)
         .select(
-            F.col("value").alias("line"),
+            # A CRLF file reads like an LF file: the terminator's carriage return goes.
+            F.regexp_replace(F.col("value"), r"\r\z", "").alias("line"),
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_id"),

@@ -138,7 +138,9 @@ def write_trip_table(trips: DataFrame, table_dir: str) -> None:
     """Write ``trips`` partitioned by month, replacing exactly the months it contains.
 
     Dynamic partition overwrite makes a rerun of a month replace that month's
-    partition instead of adding to it; other months are left alone.
+    partition instead of adding to it; other months are left alone. The month is the
+    label of the file a row came from, so a scan task reading a split of one monthly
+    file writes into one partition only: one output file per task, with no shuffle.
     """
     (
         trips.write.mode("overwrite")

@@ -50,6 +50,15 @@ def test_text_files_keep_every_line(spark, scratch_dir):
     assert [by_file["two.txt"][i] for i in range(1, len(long_lines) + 1)] == long_lines
 
 
+def test_crlf_files_read_like_lf_files(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "crlf")
+    os.makedirs(base)
+    with open(os.path.join(base, "dos.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("one\r\ntwo \r\n\r\nmid\rdle\r\n")
+    got = {r["line_no"]: r["line"] for r in read_text_files(spark, base).collect()}
+    assert got == {1: "one", 2: "two ", 3: "", 4: "mid\rdle"}
+
+
 def test_monthly_files_with_drifting_types_union_by_name(spark, scratch_dir):
     # Two made-up monthly files: different column order, case and integer widths.
     jan = pa.table(

@@ -82,3 +82,15 @@ def test_word_counts(spark, sf001, dirs):
         ),
     )
     assert_same_bag(sw.read_word_counts(spark, dirs["out"]), sf001, word_sql.WORD_COUNTS)
+
+
+def test_month_by_month_upsert_in_any_order_with_redelivery(spark, sf001, scratch_dir):
+    from meterlex.operators.cleaning import clean_trips
+    from meterlex.plans.maintenance import read_vendor_month_summary, upsert_vendor_month_summary
+    from meterlex.sources.trips import load_trips
+
+    out = os.path.join(scratch_dir, "summary")
+    clean = clean_trips(load_trips(spark, sf001))
+    for month in [7, 2, 12, 1, 5, 9, 3, 11, 4, 2, 8, 6, 10, 7]:
+        upsert_vendor_month_summary(clean.where(F.col("month") == month), out)
+    assert_same_bag(read_vendor_month_summary(spark, out), sf001, stream_sql.VENDOR_MONTH_SUMMARY_UPSERT)
