@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterlex.functions.calendar import file_month, file_name_of
 from meterlex.operators.trip_profiles import validate_trips
 from meterlex.operators.trip_summary import vendor_month_summary
+from meterlex.sources.tables import conform
 from meterlex.sources.trips import (
+    FILE_COLUMN_NAMES,
     LABELLED_TRIP_SCHEMA,
     RAW_TRIP_SCHEMA,
     read_monthly_files,
@@ -86,7 +89,11 @@ def read_vendor_month_summary(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def load_new_month_files(
-    spark: SparkSession, incoming_dir: str, table_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    incoming_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    file_schema: StructType | None = None,
 ) -> None:
     """Append every monthly file that has arrived under ``incoming_dir`` and was not
     loaded before to the month-partitioned trip table at ``table_dir``.
@@ -96,13 +103,22 @@ def load_new_month_files(
     sink commits each batch once, so a rerun skips loaded files and a run stopped
     mid-load resumes without duplicates. A file delivered again under the same name
     is not loaded again.
+
+    ``file_schema`` is the schema of the delivered files as they name their columns
+    (for example ``VendorID``); those names are mapped to the declared ones and the
+    values cast to the declared types. It defaults to the declared trip columns.
     """
-    stream = (
-        spark.readStream.schema(_file_schema())
+    arriving = (
+        spark.readStream.schema(file_schema or _file_schema())
         .option("recursiveFileLookup", "true")
         .parquet(incoming_dir)
-        .withColumn("source_file", file_name_of(F.col("_metadata.file_path")))
-        .withColumn("month", file_month(F.col("source_file")))
+    )
+    renamed = arriving.select(
+        *[F.col(c).alias(FILE_COLUMN_NAMES.get(c.lower(), c)) for c in arriving.columns],
+        file_name_of(F.col("_metadata.file_path")).alias("source_file"),
+    )
+    stream = conform(renamed, RAW_TRIP_SCHEMA).withColumn(
+        "month", file_month(F.col("source_file"))
     )
     query = (
         stream.writeStream.format("parquet")
@@ -115,9 +131,7 @@ def load_new_month_files(
     query.awaitTermination()
 
 
-def _file_schema():
-    from pyspark.sql.types import StructType
-
+def _file_schema() -> StructType:
     return StructType([f for f in RAW_TRIP_SCHEMA.fields if f.name != "source_file"])
 
 

@@ -94,3 +94,50 @@ def test_month_by_month_upsert_in_any_order_with_redelivery(spark, sf001, scratc
     for month in [7, 2, 12, 1, 5, 9, 3, 11, 4, 2, 8, 6, 10, 7]:
         upsert_vendor_month_summary(clean.where(F.col("month") == month), out)
     assert_same_bag(read_vendor_month_summary(spark, out), sf001, stream_sql.VENDOR_MONTH_SUMMARY_UPSERT)
+
+
+def test_incremental_load_takes_each_file_once(spark, scratch_dir):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
+
+    from meterlex.plans.maintenance import load_new_month_files, loaded_files_report
+
+    # Made-up monthly files that name their columns as delivered files do.
+    def month_file(month, rows):
+        ts = dt.datetime(2023, month, 3, 8, 0)
+        return pa.table(
+            {
+                "VendorID": pa.array([1] * rows, pa.int64()),
+                "tpep_pickup_datetime": pa.array([ts] * rows, pa.timestamp("us")),
+                "trip_distance": pa.array([1.0] * rows),
+                "total_amount": pa.array([10.0] * rows),
+            }
+        )
+
+    file_schema = StructType(
+        [
+            StructField("VendorID", LongType()),
+            StructField("tpep_pickup_datetime", TimestampNTZType()),
+            StructField("trip_distance", DoubleType()),
+            StructField("total_amount", DoubleType()),
+        ]
+    )
+    landing, table, cp = (os.path.join(scratch_dir, k) for k in ("landing", "trips", "cp"))
+    os.makedirs(landing)
+    pq.write_table(month_file(1, 3), os.path.join(landing, "taxi_2023-01.parquet"))
+    pq.write_table(month_file(2, 2), os.path.join(landing, "taxi_2023-02.parquet"))
+    load_new_month_files(spark, landing, table, cp, file_schema)
+    # January arrives again under the same name, March is new; the job restarts.
+    pq.write_table(month_file(1, 3), os.path.join(landing, "taxi_2023-01.parquet"))
+    pq.write_table(month_file(3, 4), os.path.join(landing, "taxi_2023-03.parquet"))
+    load_new_month_files(spark, landing, table, cp, file_schema)
+    got = {(r["month"], r["source_file"]): (r["rows"], r["amount"]) for r in loaded_files_report(spark, table).collect()}
+    assert got == {
+        (1, "taxi_2023-01.parquet"): (3, 30.0),
+        (2, "taxi_2023-02.parquet"): (2, 20.0),
+        (3, "taxi_2023-03.parquet"): (4, 40.0),
+    }
+    assert spark.read.parquet(table).where("vendor_id = 1").count() == 9
