@@ -97,8 +97,8 @@ def annotations(d: Dictionary) -> DataFrame:
     (three shuffles in all), then the verb pass is a lookup of the per-form table
     by the noun lemma and the category a lookup of the first-sense table.
     """
-    senses = lexicon_first_senses(d.lexicon)
-    best = _best_per_form(lemma_candidates(d, senses.select("lemma", "pos")))
+    senses = cut_lineage(lexicon_first_senses(d.lexicon), "first_senses")
+    best = cut_lineage(_best_per_form(lemma_candidates(d, senses.select("lemma", "pos"))), "forms")
     per_form = best.select(
         "form",
         F.coalesce(F.col("_n._lemma"), F.col("form")).alias("noun_lemma"),
