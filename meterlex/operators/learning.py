@@ -8,7 +8,7 @@ small Gram matrix whatever the number of rows.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -238,10 +238,14 @@ def _with_features(words: DataFrame) -> DataFrame:
 
 
 def train_category_guesser(training: DataFrame):
-    """Fit a multinomial logistic regression from spelling cues to word category."""
+    """Fit a multinomial naive Bayes model from spelling cues to word category.
+
+    Training is one aggregation pass over the dictionary (feature counts per
+    category), where an iterative solver would run one job per iteration.
+    """
     label_of = F.array_position(F.array(*[F.lit(c) for c in CATEGORY_LABELS]), F.col("category")) - 1
     data = _with_features(training).withColumn("label", label_of.cast("double"))
-    return LogisticRegression(maxIter=50, regParam=1e-2, family="multinomial").fit(data)
+    return NaiveBayes(smoothing=1.0, modelType="multinomial").fit(data)
 
 
 def guess_categories(model, words: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from meterlex.operators import trip_summary as ts
 from meterlex.plans.trip_reports import label_raw_months, run_trip_reports
 from meterlex.sources.trips import (
     LABELLED_TRIP_SCHEMA,
-    RAW_TRIP_SCHEMA,
     REPORT_COLUMNS,
     load_trips,
     load_zones,

@@ -6,7 +6,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from meterlex.plans.maintenance import ingest_monthly_files
 from meterlex.sources.text import read_text_files
