@@ -94,6 +94,7 @@ def load_new_month_files(
     table_dir: str,
     checkpoint_dir: str,
     file_schema: StructType | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Append every monthly file that has arrived under ``incoming_dir`` and was not
     loaded before to the month-partitioned trip table at ``table_dir``.
@@ -107,12 +108,14 @@ def load_new_month_files(
     ``file_schema`` is the schema of the delivered files as they name their columns
     (for example ``VendorID``); those names are mapped to the declared ones and the
     values cast to the declared types. It defaults to the declared trip columns.
+    ``max_files_per_trigger`` bounds each micro-batch when a large backlog arrives.
     """
-    arriving = (
-        spark.readStream.schema(file_schema or _file_schema())
-        .option("recursiveFileLookup", "true")
-        .parquet(incoming_dir)
+    reader = spark.readStream.schema(file_schema or _file_schema()).option(
+        "recursiveFileLookup", "true"
     )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    arriving = reader.parquet(incoming_dir)
     renamed = arriving.select(
         *[F.col(c).alias(FILE_COLUMN_NAMES.get(c.lower(), c)) for c in arriving.columns],
         file_name_of(F.col("_metadata.file_path")).alias("source_file"),

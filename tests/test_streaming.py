@@ -133,7 +133,7 @@ def test_incremental_load_takes_each_file_once(spark, scratch_dir):
     # January arrives again under the same name, March is new; the job restarts.
     pq.write_table(month_file(1, 3), os.path.join(landing, "taxi_2023-01.parquet"))
     pq.write_table(month_file(3, 4), os.path.join(landing, "taxi_2023-03.parquet"))
-    load_new_month_files(spark, landing, table, cp, file_schema)
+    load_new_month_files(spark, landing, table, cp, file_schema, max_files_per_trigger=1)
     got = {(r["month"], r["source_file"]): (r["rows"], r["amount"]) for r in loaded_files_report(spark, table).collect()}
     assert got == {
         (1, "taxi_2023-01.parquet"): (3, 30.0),
