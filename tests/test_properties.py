@@ -66,3 +66,39 @@ def test_surcharge_touches_only_card_amounts(spark, rows):
             assert a["total_amount"] == b["total_amount"]
         else:
             assert abs(a["total_amount"] - round(b["total_amount"] * 1.02, 2)) <= 0.0100001
+
+
+def test_count_laws_and_partitioning_invariance(spark, sf0001):
+    from meterlex.operators import lexicon as lx
+    from meterlex.operators import tokens as tk
+    from meterlex.operators import words as wd
+    from meterlex.sources.lexical import load_dictionary
+    from meterlex.sources.text import load_lines
+
+    d = load_dictionary(spark, sf0001)
+    notes = lx.annotations(d).cache()
+    lines = load_lines(spark, sf0001)
+    kept = tk.kept_tokens(lines, d.stop_words)
+    tagged = wd.tag_tokens(kept, notes)
+    counts = wd.word_counts(tagged)
+    assert counts.agg(F.sum("n")).first()[0] == tagged.count()
+    vocab = tk.vocabulary_counts(kept)
+    assert vocab.agg(F.sum("n")).first()[0] == kept.count()
+    by_category = wd.word_counts_by_category(tagged).groupBy("word").agg(F.sum("n").alias("n"))
+    assert by_category.exceptAll(counts).count() == 0 and counts.exceptAll(by_category).count() == 0
+    for parts in (1, 3, 17):
+        again = wd.word_counts(wd.tag_tokens(tk.kept_tokens(lines.repartition(parts), d.stop_words), notes))
+        assert again.exceptAll(counts).count() == 0 and counts.exceptAll(again).count() == 0
+
+
+def test_trip_summary_partitioning_invariance(spark, sf0001):
+    from meterlex.operators import trip_summary as ts
+    from meterlex.sources.trips import load_trips
+
+    clean = cleaning.clean_trips(load_trips(spark, sf0001))
+    base = ts.vendor_month_summary(clean).drop("gains", "distance", "moving_gains", "moving_distance")
+    for parts in (1, 5, 23):
+        again = ts.vendor_month_summary(clean.repartition(parts)).drop(
+            "gains", "distance", "moving_gains", "moving_distance"
+        )
+        assert again.exceptAll(base).count() == 0 and base.exceptAll(again).count() == 0
