@@ -92,3 +92,10 @@ def _unqualified(base: str) -> str:
 
 def write_line_table(lines: DataFrame, out_dir: str) -> None:
     lines.write.mode("overwrite").parquet(out_dir)
+
+
+def ingest_text_files(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Read every text file under ``base_dir`` into the line table (file_name, line_no,
+    line), write it to ``out_dir`` and return the written table."""
+    write_line_table(read_text_files(spark, base_dir), out_dir)
+    return spark.read.parquet(out_dir).select("file_name", "line_no", "line")
