@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlex.config import cut_lineage, join_small
+from meterlex.config import join_small
 from meterlex.sources.lexical import Dictionary, lexicon_first_senses
 
 # Word category of a first sense's part of speech; anything else (such as 's',
@@ -93,12 +93,14 @@ def annotations(d: Dictionary) -> DataFrame:
     noun. The table is derived from the dictionary alone, so its size is bounded by
     the dictionary's, whatever the corpus.
 
-    Plan: the first-sense table and the per-form winners are each computed once
-    (three shuffles in all), then the verb pass is a lookup of the per-form table
-    by the noun lemma and the category a lookup of the first-sense table.
+    Plan: the per-form winners come from one aggregation over the candidate table;
+    the verb pass is a lookup of the per-form table by the noun lemma and the
+    category a lookup of the first-sense table. All inputs are small fixed tables,
+    so re-deriving a shared piece is cheaper than writing it out; callers write the
+    finished table once.
     """
-    senses = cut_lineage(lexicon_first_senses(d.lexicon), "first_senses")
-    best = cut_lineage(_best_per_form(lemma_candidates(d, senses.select("lemma", "pos"))), "forms")
+    senses = lexicon_first_senses(d.lexicon)
+    best = _best_per_form(lemma_candidates(d, senses.select("lemma", "pos")))
     per_form = best.select(
         "form",
         F.coalesce(F.col("_n._lemma"), F.col("form")).alias("noun_lemma"),
