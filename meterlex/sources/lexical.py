@@ -72,6 +72,20 @@ def load_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
     )
 
 
+def read_word_list(spark: SparkSession, path: str) -> DataFrame:
+    """A stop list kept as plain text, one word per line, as the ``word`` table.
+
+    Lines are taken exactly as written (no trimming or case folding, like the stop
+    test itself); empty lines are skipped.
+    """
+    lines = spark.read.schema(StructType([StructField("value", StringType())])).option(
+        "lineSep", "\n"
+    ).text(path)
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("word")).where(
+        F.col("word") != ""
+    )
+
+
 def valid_lexicon(lexicon: DataFrame) -> DataFrame:
     """Lexicon rows with known part-of-speech codes, one row per (lemma, pos, sense_no)."""
     return lexicon.where(

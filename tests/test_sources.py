@@ -91,3 +91,20 @@ def test_monthly_files_with_drifting_types_union_by_name(spark, scratch_dir):
     # Rerunning one month replaces it.
     again = ingest_monthly_files(spark, paths[1:], table)
     assert again.count() == 3
+
+
+def test_stop_list_from_text_file(spark, scratch_dir):
+    from meterlex.operators.tokens import remove_stopwords
+    from meterlex.sources.lexical import read_word_list
+
+    path = os.path.join(scratch_dir, "stop.txt")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("the\r\nand\n\ndon't\nThe \n")
+    words = read_word_list(spark, path)
+    assert sorted(r["word"] for r in words.collect()) == ["The ", "and", "don't", "the"]
+    tokens = spark.createDataFrame(
+        [("f", 1, i + 1, t) for i, t in enumerate(["the", "The", "and", "dont", ""])],
+        "file_name string, line_no bigint, token_no int, token string",
+    )
+    kept = sorted(r["token"] for r in remove_stopwords(tokens, words).collect())
+    assert kept == ["", "The", "dont"]
