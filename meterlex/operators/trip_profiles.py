@@ -118,6 +118,59 @@ def validate_trips(raw: DataFrame, payment_codes=range(0, 7)) -> DataFrame:
     return raw.withColumn("reasons", failed).withColumn("valid", F.size("reasons") == 0)
 
 
+# Charge parts that make up a trip's total amount.
+CHARGE_PARTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+)
+
+
+def amount_consistency_by_file(raw: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per monthly file: raw trips whose total differs from the sum of its charge parts.
+
+    A NULL part counts as 0 in the sum (flex-fare rows leave some parts empty);
+    rows with a NULL total are counted apart. ``mismatched`` counts totals off by
+    more than ``tolerance`` dollars, ``net_difference`` sums total minus parts over
+    them.
+    """
+    parts = sum(F.coalesce(F.col(c), F.lit(0.0)) for c in CHARGE_PARTS)
+    diff = F.col("total_amount") - parts
+    off = _flag(F.abs(diff) > tolerance)
+    return raw.groupBy("source_file", file_month(F.col("source_file")).alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("total_amount").isNull()).alias("null_total"),
+        F.count_if(off).alias("mismatched"),
+        F.sum(F.when(off, diff)).alias("net_difference"),
+    )
+
+
+def airport_trips_monthly(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per file month: trips that start or end in an airport zone, with their money and
+    miles, split by whether the pickup, the drop-off or both are at an airport."""
+    airport = zones.groupBy("location_id").agg(
+        F.max(F.coalesce(F.col("service_zone") == "Airport", F.lit(False))).alias("_air")
+    )
+    pu = airport.select(F.col("location_id").alias("pu_location_id"), F.col("_air").alias("_pu_air"))
+    do = airport.select(F.col("location_id").alias("do_location_id"), F.col("_air").alias("_do_air"))
+    tagged = join_small(join_small(clean, pu, "pu_location_id", "left"), do, "do_location_id", "left")
+    from_air, to_air = _flag(F.col("_pu_air")), _flag(F.col("_do_air"))
+    kind = (
+        F.when(from_air & to_air, "both").when(from_air, "from_airport").otherwise("to_airport")
+    )
+    return (
+        tagged.where(from_air | to_air)
+        .groupBy("month", kind.alias("direction"))
+        .agg(F.count(F.lit(1)).alias("trips"), *_money_and_miles())
+        .withColumn("gain_per_mile", ratio(F.col("gains"), F.col("distance")))
+    )
+
+
 def vendor_activity_months(raw: DataFrame) -> DataFrame:
     """Per vendor: the sorted file months with at least one row, first and last,
     the number of missing months between them, and its row count."""

@@ -360,3 +360,11 @@ def swap_reversed_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_zero_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.normalize_zero_duration(_raw_report_columns(spark, data_dir))
+
+
+def amount_consistency_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tp.amount_consistency_by_file(load_trips(spark, data_dir))
+
+
+def airport_trips_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tp.airport_trips_monthly(_clean(spark, data_dir), load_zones(spark, data_dir))

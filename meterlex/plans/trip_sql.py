@@ -514,3 +514,34 @@ SELECT * REPLACE (CASE WHEN pickup_ts = dropoff_ts THEN 0.0 ELSE trip_distance E
                     AS do_location_id)
 FROM (SELECT {_RAW_COLUMNS} FROM labelled)"""
 )
+
+AMOUNT_CONSISTENCY_BY_FILE = (
+    "WITH"
+    + LABELLED
+    + """,
+diffs AS (
+  SELECT *, total_amount - (coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0)
+         + coalesce(tip_amount, 0) + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0)
+         + coalesce(congestion_surcharge, 0) + coalesce(airport_fee, 0)) AS d
+  FROM labelled
+)
+SELECT source_file, month, count(*) AS rows, count(*) FILTER (WHERE total_amount IS NULL) AS null_total,
+       count(*) FILTER (WHERE abs(d) > 0.01) AS mismatched,
+       sum(d) FILTER (WHERE abs(d) > 0.01) AS net_difference
+FROM diffs GROUP BY source_file, month"""
+)
+
+AIRPORT_TRIPS_MONTHLY = (
+    CLEAN
+    + """,
+air AS (SELECT location_id, bool_or(coalesce(service_zone = 'Airport', false)) AS a FROM taxi_zones GROUP BY location_id),
+tagged AS (
+  SELECT c.*, coalesce(p.a, false) AS pa, coalesce(q.a, false) AS qa FROM clean c
+  LEFT JOIN air p ON p.location_id = c.pu_location_id
+  LEFT JOIN air q ON q.location_id = c.do_location_id
+)
+SELECT month, CASE WHEN pa AND qa THEN 'both' WHEN pa THEN 'from_airport' ELSE 'to_airport' END AS direction,
+       count(*) AS trips, sum(total_amount) AS gains, sum(trip_distance) AS distance,
+       sum(total_amount) / NULLIF(sum(trip_distance), 0) AS gain_per_mile
+FROM tagged WHERE pa OR qa GROUP BY ALL"""
+)

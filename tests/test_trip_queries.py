@@ -51,6 +51,8 @@ CASES = {
     "trip_duration_stats": sql.TRIP_DURATION_STATS,
     "route_popularity_top": sql.ROUTE_POPULARITY_TOP,
     "vendor_activity_months": sql.VENDOR_ACTIVITY_MONTHS,
+    "amount_consistency_by_file": sql.AMOUNT_CONSISTENCY_BY_FILE,
+    "airport_trips_monthly": sql.AIRPORT_TRIPS_MONTHLY,
 }
 
 
@@ -76,6 +78,8 @@ def test_matches_expected_sql(spark, sf001, name):
         "validate_trips_quarantine",
         "payment_mix_monthly",
         "zone_earnings_monthly",
+        "amount_consistency_by_file",
+        "airport_trips_monthly",
     ],
 )
 def test_odd_rows_match_expected_sql(spark, odd_dir, name):
