@@ -104,3 +104,48 @@ def test_spark_lowercasing_special_cases(spark):
     df = spark.createDataFrame([("ΟΔΟΣ İstanbul",)], "line string")
     out = df.select(normalize(F.col("line")).alias("t")).first()["t"]
     assert out == "οδος i̇stanbul"
+
+
+def test_dictionary_checks_count_each_fault(spark):
+    from meterlex.sources.lexical import dictionary_checks, lexicon_first_senses
+
+    # A made-up dictionary with one fault of each kind the checks look for.
+    faulty = Dictionary(
+        stop_words=spark.createDataFrame([("the",), (None,)], "word string"),
+        lexicon=spark.createDataFrame(
+            [
+                ("cat", "n", 1, "n", None),
+                ("cat", "n", 1, "n", None),  # duplicate key
+                ("cat", "x", 1, "n", None),  # unknown pos
+                ("dog", "n", 1, "q", None),  # unknown sense pos
+                (None, "n", 1, "n", None),  # missing lemma
+                ("dog", "n", 2, "n", None),
+            ],
+            "lemma string, pos string, sense_no int, sense_pos string, gloss string",
+        ),
+        exceptions=spark.createDataFrame(
+            [("mice", "n", "mouse", 1), ("mice", "n", "mouse", 1), ("geese", "z", "goose", 1)],
+            "form string, pos string, lemma string, ord int",
+        ),
+        rules=spark.createDataFrame(
+            [("n", "s", "", 1), ("n", "", "", 2), ("n", "es", "", 2)],
+            "pos string, suffix string, replacement string, ord int",
+        ),
+    )
+    got = {(r["table"], r["check"]): r["failing_rows"] for r in dictionary_checks(faulty).collect()}
+    assert got == {
+        ("lexicon", "pos in n,v,a,r"): 1,
+        ("lexicon", "sense_pos in n,v,a,s,r"): 1,
+        ("lexicon", "lemma present"): 1,
+        ("lexicon", "unique lemma,pos,sense_no"): 1,
+        ("lemma_exceptions", "pos in n,v,a,r"): 1,
+        ("lemma_exceptions", "unique form,pos,ord"): 1,
+        ("suffix_rules", "pos in n,v,a,r"): 0,
+        ("suffix_rules", "suffix not empty"): 1,
+        ("suffix_rules", "unique pos,ord"): 1,
+        ("stop_words", "word present"): 1,
+    }
+    senses = {(r["lemma"], r["pos"]): (r["first_sense_pos"], r["senses"])
+              for r in lexicon_first_senses(faulty.lexicon).collect()}
+    # Bad codes and missing lemmas are left out; the duplicate counts once.
+    assert senses == {("cat", "n"): ("n", 1), ("dog", "n"): ("n", 1)}
