@@ -54,3 +54,32 @@ def test_vendor_reports_do_not_rescan_trips(spark, sf001, name):
     # is planned, so its plan reads only that small table.
     plan = plan_of(getattr(tq, name)(spark, sf001))
     assert "taxi_trips" not in plan
+
+
+def test_hot_vendor_is_combined_before_the_shuffle(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    # Made-up trips: vendor 1 holds a third of all rows.
+    rows = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 50 + 2).cast("bigint").alias("vendor_id"),
+        F.lit(dt.datetime(2023, 3, 1, 8)).cast("timestamp_ntz").alias("pickup_ts"),
+        F.lit(dt.datetime(2023, 3, 1, 8, 20)).cast("timestamp_ntz").alias("dropoff_ts"),
+        F.lit(2.0).alias("trip_distance"),
+        F.lit(5).cast("bigint").alias("pu_location_id"),
+        F.lit(6).cast("bigint").alias("do_location_id"),
+        F.lit(1).cast("bigint").alias("payment_type"),
+        F.lit(10.0).alias("total_amount"),
+        F.lit("taxi_2023-03.parquet").alias("source_file"),
+        F.lit(3).alias("month"),
+    ).repartition(12)
+    summary = ts.vendor_month_summary(rows)
+    plan = plan_of(summary)
+    exchange = plan.index("Exchange hashpartitioning(vendor_id")
+    # The partial aggregate sits below the only shuffle: each task sends one row per
+    # vendor and month, however many trips the hot vendor has.
+    assert "partial_count" in plan[exchange:]
+    assert plan.count("Exchange hashpartitioning") == 1
+    hot = summary.where("vendor_id = 1").first()
+    assert hot["trips"] == 10_000 and hot["gains"] == 100_000.0 and hot["moving_distance"] == 20_000.0
