@@ -83,3 +83,16 @@ def test_hot_vendor_is_combined_before_the_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 1
     hot = summary.where("vendor_id = 1").first()
     assert hot["trips"] == 10_000 and hot["gains"] == 100_000.0 and hot["moving_distance"] == 20_000.0
+
+
+@pytest.mark.parametrize(
+    "module, name",
+    [("word", "top_words_per_file"), ("word", "top_words_by_category"),
+     ("trip", "route_popularity_top"), ("trip", "top_vendors_by_distance_monthly")],
+)
+def test_top_k_per_group_is_cut_before_the_shuffle(spark, sf001, module, name):
+    # Each task keeps only its k best rows per group before rows move, so a group
+    # holding a third of all rows never ships whole to one task.
+    fn = getattr(wq if module == "word" else tq, name)
+    plan = plan_of(fn(spark, sf001))
+    assert "WindowGroupLimit" in plan
