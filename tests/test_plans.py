@@ -96,3 +96,31 @@ def test_top_k_per_group_is_cut_before_the_shuffle(spark, sf001, module, name):
     fn = getattr(wq if module == "word" else tq, name)
     plan = plan_of(fn(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_hot_word_is_combined_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from meterlex.operators import lexicon as lx
+    from meterlex.operators import tokens as tk
+    from meterlex.operators import words as wd
+    from meterlex.sources.lexical import Dictionary
+
+    # Made-up lines: the word 'alpha' is a third of all tokens.
+    lines = spark.range(3_000).select(
+        F.lit("f.txt").alias("file_name"),
+        F.col("id").alias("line_no"),
+        F.concat(F.lit("alpha "), F.concat(F.lit("w"), (F.col("id") % 97).cast("string")), F.lit(" beta")).alias("line"),
+    ).repartition(6)
+    d = Dictionary(
+        stop_words=spark.createDataFrame([("the",)], "word string"),
+        lexicon=spark.createDataFrame([("beta", "n", 1, "n", None)], "lemma string, pos string, sense_no int, sense_pos string, gloss string"),
+        exceptions=spark.createDataFrame([], "form string, pos string, lemma string, ord int"),
+        rules=spark.createDataFrame([("n", "s", "", 1)], "pos string, suffix string, replacement string, ord int"),
+    )
+    counts = wd.word_counts(wd.tag_tokens(tk.kept_tokens(lines, d.stop_words), lx.annotations(d)))
+    plan = plan_of(counts)
+    exchange = plan.index("Exchange hashpartitioning(word")
+    assert "partial_count" in plan[exchange:]
+    got = {r["word"]: r["n"] for r in counts.collect()}
+    assert got["alpha"] == 3_000 and got["beta"] == 3_000 and sum(got.values()) == 9_000
