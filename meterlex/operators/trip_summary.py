@@ -44,16 +44,26 @@ def canceled_trips(trips: DataFrame) -> DataFrame:
     return trips.where(F.coalesce(is_canceled(), F.lit(False)))
 
 
-def vendor_month_summary(trips: DataFrame) -> DataFrame:
+def vendor_month_summary(trips: DataFrame, amounts: dict[str, Column] | None = None) -> DataFrame:
     """One row per (vendor_id, month) present in ``trips``.
 
     Columns: trips, gains, distance (all rows); moving_trips, moving_gains,
     moving_distance (rows with trip_distance > 0); canceled_trips. Sums skip NULLs
     and are NULL when no value is present; counts are 0 when none.
+
+    ``amounts`` adds, for each named alternative amount expression, the columns
+    ``gains_<name>`` and ``moving_gains_<name>``, so several pricings of the same
+    trips are summarised in the same single pass.
     """
     moving = F.coalesce(is_moving(), F.lit(False))
     canceled = F.coalesce(is_canceled(), F.lit(False))
     amount, dist = F.col("total_amount"), F.col("trip_distance")
+    extra = []
+    for name, expr in (amounts or {}).items():
+        extra += [
+            F.sum(expr).alias(f"gains_{name}"),
+            F.sum(F.when(moving, expr)).alias(f"moving_gains_{name}"),
+        ]
     return trips.groupBy("vendor_id", "month").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum(amount).alias("gains"),
@@ -62,6 +72,14 @@ def vendor_month_summary(trips: DataFrame) -> DataFrame:
         F.sum(F.when(moving, amount)).alias("moving_gains"),
         F.sum(F.when(moving, dist)).alias("moving_distance"),
         F.count_if(canceled).alias("canceled_trips"),
+        *extra,
+    )
+
+
+def summary_for(summary: DataFrame, pricing: str) -> DataFrame:
+    """The summary as it would be for the alternative amounts named ``pricing``."""
+    return summary.drop("gains", "moving_gains").withColumnsRenamed(
+        {f"gains_{pricing}": "gains", f"moving_gains_{pricing}": "moving_gains"}
     )
 
 

@@ -77,6 +77,39 @@ def run_trip_reports(trips: DataFrame, out_dir: str) -> DataFrame:
     return stack_reports(written, month_type)
 
 
+def run_trip_reports_with_surcharge(
+    trips: DataFrame, out_dir: str, rate: float = 0.02, card_code: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """The five reports on ``trips`` and on the same trips after repricing card trips,
+    from one scan: both amounts are summed side by side into one vendor x month
+    summary, written once. Returns (reports, surcharged reports), stacked.
+
+    Running the two jobs separately reads the trips twice; on large tables this
+    halves the scan work. Each report set is written under ``out_dir/base`` and
+    ``out_dir/surcharge``.
+    """
+    from meterlex.functions.money import surcharged
+
+    spark = trips.sparkSession
+    month_type = dict(trips.dtypes)["month"]
+    amount = F.col("total_amount")
+    repriced = F.when(F.col("payment_type") == card_code, surcharged(amount, rate)).otherwise(amount)
+    ts.vendor_month_summary(trips, {"surcharge": repriced}).write.mode("overwrite").parquet(
+        f"{out_dir}/summary"
+    )
+    summary = spark.read.parquet(f"{out_dir}/summary")
+    results = []
+    for scenario, view in (
+        ("base", summary.drop("gains_surcharge", "moving_gains_surcharge")),
+        ("surcharge", ts.summary_for(summary, "surcharge")),
+    ):
+        for name, df in five_reports(view).items():
+            df.write.mode("overwrite").parquet(f"{out_dir}/{scenario}/{name}")
+        written = {n: spark.read.parquet(f"{out_dir}/{scenario}/{n}") for n in REPORT_NAMES}
+        results.append(stack_reports(written, month_type))
+    return results[0], results[1]
+
+
 def label_raw_months(trips: DataFrame, files=RAW_MONTH_FILES) -> DataFrame:
     """Keep only the rows of the given monthly files, labelled by month name
     ('february', ...) as a STRING; nothing is repaired.

@@ -85,3 +85,11 @@ def test_matches_expected_sql(spark, sf001, name):
 def test_odd_rows_match_expected_sql(spark, odd_dir, name):
     df = getattr(q, name)(spark, odd_dir)
     assert_same_bag(df, odd_dir, CASES[name])
+
+
+def test_both_pricings_from_one_scan_match_the_separate_jobs(spark, sf001, scratch_dir):
+    from meterlex.plans.trip_reports import run_trip_reports_with_surcharge
+
+    base, repriced = run_trip_reports_with_surcharge(q._clean(spark, sf001), scratch_dir)
+    assert_same_bag(base, sf001, CASES["trip_reports_cleaned"])
+    assert_same_bag(repriced, sf001, CASES["trip_reports_cleaned_surcharge"])
