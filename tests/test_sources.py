@@ -108,3 +108,13 @@ def test_stop_list_from_text_file(spark, scratch_dir):
     )
     kept = sorted(r["token"] for r in remove_stopwords(tokens, words).collect())
     assert kept == ["", "The", "dont"]
+
+
+def test_last_line_without_newline_and_empty_file(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "edge")
+    os.makedirs(base)
+    with open(os.path.join(base, "tail.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("first\nlast without newline")
+    open(os.path.join(base, "empty.txt"), "w").close()
+    got = sorted((r["file_name"], r["line_no"], r["line"]) for r in read_text_files(spark, base).collect())
+    assert got == [("tail.txt", 1, "first"), ("tail.txt", 2, "last without newline")]
