@@ -102,3 +102,22 @@ def test_trip_summary_partitioning_invariance(spark, sf0001):
             "gains", "distance", "moving_gains", "moving_distance"
         )
         assert again.exceptAll(base).count() == 0 and base.exceptAll(again).count() == 0
+
+
+def test_tokens_join_back_to_the_text(spark, sf0001):
+    from meterlex.operators import tokens as tk
+    from meterlex.sources.text import load_lines
+
+    text = tk.normalize_text(load_lines(spark, sf0001))
+    tokens = tk.tokenize(text)
+    rebuilt = tokens.groupBy("file_name", "line_no").agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("token_no", "token"))), lambda s: s["token"]),
+            " ",
+        ).alias("text")
+    )
+    assert rebuilt.count() == text.count()
+    assert rebuilt.exceptAll(text).count() == 0 and text.exceptAll(rebuilt).count() == 0
+    # Normalising twice equals normalising once.
+    twice = tk.normalize_text(text.withColumnRenamed("text", "line"))
+    assert twice.exceptAll(text).count() == 0
