@@ -1,6 +1,6 @@
 """Passages of evaluation sets inside training documents, found with a positional index.
 
-``build_index`` stores, for every run of documents of about a megabyte, one sorted array of
+``build_index`` stores, for every run of documents of a bounded size, one sorted array of
 postings: the word in the high bits, its position in the low ones. ``find_passages`` looks
 up windows of consecutive benchmark words. In each segment of the index a window starts from
 the list of its rarest word, and the other words' lists are intersected with it, shifted by
@@ -22,6 +22,8 @@ from meterlex.config import cut_lineage
 from meterlex.llm.words import LETTER_WORDS, TextBlock, map_blocks
 
 WINDOW_WORDS = 10
+# Text in a segment of the index; its postings take about half as much again.
+SEGMENT_BYTES = 1 << 18
 # Windows looked up at a time; more of them are taken in turns.
 QUERY_WINDOWS = 200_000
 # How far a word may stand from its place in a window that counts as close by.
@@ -57,7 +59,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"segment string, doc_ids array<{id_type}>, first array<int>, postings binary"
-    return cut_lineage(map_blocks(texts, _segment, schema), "index")
+    return cut_lineage(map_blocks(texts, _segment, schema, block_bytes=SEGMENT_BYTES), "index")
 
 
 def _windows(batch: pa.RecordBatch) -> pa.RecordBatch:

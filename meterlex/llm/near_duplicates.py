@@ -21,7 +21,8 @@ from meterlex.llm.words import TextBlock, map_blocks, mix
 SHINGLE_WORDS = 5
 # 21 bands of 6 slots: a pair at a similarity of 0.85 shares no band once in 20,000 times.
 BANDS, BAND_SLOTS = 21, 6
-FIRST_LEADERS = 16
+# Documents of a bucket that are compared with its others at first; more in later turns.
+FIRST_LEADERS = 4
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -92,60 +93,79 @@ def _prints(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _sets(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The full sets. Half of each hash is enough to compare two sets of known sizes."""
     members, sizes = _shingle_sets(batch)
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
     return pa.RecordBatch.from_arrays(
-        [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, members.view(np.int64))],
+        [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, members.astype(np.uint32).view(np.int32))],
         ["doc_id", "shingles"],
     )
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (u, v) whose full sets are similar enough."""
+    """The pairs (u, v, nu, nv) whose full sets, of nu and nv members, are similar enough."""
     both = pairs.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("su")), "u")
     both = both.join(sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("sv")), "v")
     both = both.withColumn("common", F.size(F.array_intersect("su", "sv")))
-    union = F.size("su") + F.size("sv") - F.col("common")
-    return both.where(100 * F.col("common") >= percent * union)
+    return both.where(100 * F.col("common") >= percent * (F.col("nu") + F.col("nv") - F.col("common")))
+
+
+def _leaders(state: DataFrame, wanted: int) -> DataFrame:
+    """The next documents of each bucket to compare with its members in other groups.
+
+    Most come from the bucket's largest group, so only what is still outside is compared
+    with them. Once no more than ``wanted`` documents are outside, these lead themselves.
+    """
+    groups = state.groupBy("bucket", "root").agg(
+        F.count("*").alias("size"), F.count_if(~F.col("led")).alias("open")
+    )
+    open_groups = groups.where("open > 0").groupBy("bucket").agg(
+        F.max_by("root", F.struct("size", F.xxhash64("root"))).alias("largest"),
+        F.count("*").alias("groups"),
+        (F.sum("open") - F.max_by("open", F.struct("size", F.xxhash64("root")))).alias("outside"),
+    )
+    last = F.col("outside") <= wanted
+    inside = F.col("root") == F.col("largest")
+    rank = Window.partitionBy("bucket").orderBy(F.desc("inside"), F.xxhash64("doc_id"), "doc_id")
+    return (
+        state.where("not led")
+        .join(open_groups.where("groups > 1"), "bucket")
+        .where(~(last & inside))
+        .withColumn("inside", inside)
+        .withColumn("place", F.row_number().over(rank))
+        .where(F.col("place") <= wanted)
+        .select("bucket", F.col("doc_id").alias("u"), F.col("n").alias("nu"), F.col("root").alias("ru"))
+    )
 
 
 def _grouped(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(doc_id, root) of the documents of the buckets (bucket, doc_id, n).
 
-    In every turn each bucket names some leaders, taken from all of its groups but the
-    largest, which are compared with the bucket's members in other groups. Copies of one
-    text soon form one group and leave the comparison, so the pairs grow with a bucket's
-    size and not with its square. It ends when no bucket holds two documents of different
-    groups that have not been compared.
+    In every turn each bucket names some leaders, which are compared with the bucket's
+    members in other groups. Copies of one text soon form one group and leave the
+    comparison, so the pairs grow with a bucket's size and not with its square. It ends when
+    no bucket holds two documents of different groups that have not been compared.
     """
     state = members.select("*", F.col("doc_id").alias("root"), F.lit(False).alias("led"))
     wanted = FIRST_LEADERS
     while True:
-        groups = state.groupBy("bucket", "root").agg(
-            F.count("*").alias("size"), F.count_if(~F.col("led")).alias("open")
-        )
-        largest = groups.groupBy("bucket").agg(
-            F.max_by("root", F.struct("size", "root")).alias("largest")
-        )
-        minor = groups.where("open > 0").join(largest, "bucket").where("root != largest")
-        rank = Window.partitionBy("bucket").orderBy("size", F.xxhash64("doc_id"), "doc_id")
-        leaders = (
-            state.where("not led")
-            .join(minor.select("bucket", "root", "size"), ["bucket", "root"])
-            .withColumn("place", F.row_number().over(rank))
-            .where(F.col("place") <= wanted)
-            .select("bucket", F.col("doc_id").alias("u"), F.col("n").alias("nu"), F.col("root").alias("ru"))
-        )
-        leaders = cut_lineage(leaders, "leaders")
+        leaders = cut_lineage(_leaders(state, wanted), "leaders")
         if leaders.isEmpty():
             return state.select("doc_id", "root").distinct()
+        lists = leaders.groupBy("bucket").agg(F.collect_list(F.struct("u", "nu", "ru")).alias("leaders"))
+        fits = lambda x: (x["ru"] != F.col("root")) & (
+            100 * F.least("n", x["nu"]) >= percent * F.greatest("n", x["nu"])
+        )
+        # A pair that shares many buckets is listed once.
         pairs = (
-            state.join(leaders, "bucket")
-            .where("root != ru")
-            .where(100 * F.least("n", "nu") >= percent * F.greatest("n", "nu"))
-            .select("u", F.col("doc_id").alias("v"), "ru", F.col("root").alias("rv"))
-            .distinct()
+            state.join(lists, "bucket")
+            .select("doc_id", "n", "root", F.filter("leaders", fits).alias("leaders"))
+            .where(F.size("leaders") > 0)
+            .groupBy("doc_id", "n", "root")
+            .agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
+            .select(F.col("doc_id").alias("v"), F.col("n").alias("nv"), F.col("root").alias("rv"), F.inline("leaders"))
         )
+        pairs = cut_lineage(pairs, "pairs")
         links = _similar(pairs, sets, percent).select(F.col("ru").alias("u"), F.col("rv").alias("v"))
         merged = connected_components(links).toDF("root", "new_root")
         led = leaders.select("bucket", F.col("u").alias("doc_id"), F.lit(True).alias("leads"))
@@ -159,7 +179,7 @@ def _grouped(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             )
         )
         state = cut_lineage(state, "buckets")
-        wanted *= 8
+        wanted *= 4
 
 
 def near_duplicate_groups(
@@ -197,7 +217,7 @@ def near_duplicate_groups(
     wanted = members.select("doc_id").distinct()
     sets = map_blocks(
         texts.join(wanted, "doc_id", "left_semi"), _sets,
-        f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles array<long>",
+        f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles array<int>",
     )
     sets = cut_lineage(sets.dropDuplicates(["doc_id"]), "sets")
     roots = _grouped(members, sets, percent)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from meterlex.config import new_output_dir
 from meterlex.llm.contamination import build_index, find_passages, items_found, words_hit
+from meterlex.llm.language_id import fit_filters, fold, predict_language
 from meterlex.llm.line_cleaning import clean_lines
 from meterlex.llm.near_duplicates import near_duplicate_groups
 from meterlex.llm.secret_scan import KINDS, find_secrets, span_list
 from meterlex.llm.source_mixing import mix_sources
 from meterlex.llm.token_files import read_token_files, write_token_files
+from meterlex.llm.toxicity import fit_grammar, score_toxicity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -60,6 +62,24 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path, with_ids=False)
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity; a fifth of them is held out from learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    held_out = fold("doc_id", 5) == 0
+    lexicon, weights = fit_grammar(docs.join(labels, "doc_id").where(~held_out))
+    scores = score_toxicity(docs, lexicon, weights)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents; a quarter of them is held out from learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold("doc_id", 4) == 2
+    found = predict_language(docs, fit_filters(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find benchmark passages in all documents: words hit and the items they come from."""
     index = build_index(_table(spark, data_dir, "documents"))

@@ -105,6 +105,14 @@ class TextBlock:
     def word_hashes(self) -> np.ndarray:
         return self.span_hashes(self.starts, self.ends)
 
+    def gram_hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every ``size`` consecutive bytes of a document, and each one's document."""
+        starts = np.arange(max(len(self.data) - size + 1, 0))
+        doc = np.repeat(np.arange(self.n_docs), np.diff(self.offsets))[: len(starts)]
+        inside = starts + size <= self.offsets[1:][doc]
+        starts, doc = starts[inside], doc[inside]
+        return self.span_hashes(starts, starts + size), doc
+
     def window_hashes(self, size: int, words: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """A hash of each run of ``size`` words and the index of its first word.
 
@@ -139,11 +147,11 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", block_b
             start = end
 
 
-def map_blocks(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, column: str = "text") -> DataFrame:
+def map_blocks(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, column: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Apply ``function`` to the rows of ``docs``, a bounded block of text at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, column):
+        for block in text_blocks(batches, column, block_bytes):
             yield function(block)
 
     return docs.mapInArrow(run, schema)
