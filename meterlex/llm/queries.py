@@ -13,6 +13,8 @@ from meterlex.llm.contamination import build_index, find_passages, items_found,
 from meterlex.llm.language_id import fit_filters, fold, predict_language
 from meterlex.llm.line_cleaning import clean_lines
 from meterlex.llm.near_duplicates import near_duplicate_groups
+from meterlex.llm.page_text import extract_text
+from meterlex.llm.quality_model import fit_quality, score_quality
 from meterlex.llm.secret_scan import KINDS, find_secrets, span_list
 from meterlex.llm.source_mixing import mix_sources
 from meterlex.llm.token_files import read_token_files, write_token_files
@@ -26,6 +28,17 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a quality model trained on rules that vote."""
+    docs = _table(spark, data_dir, "documents")
+    return score_quality(docs, fit_quality(docs))
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its lines: counts, and whether it stays in the corpus."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
