@@ -25,7 +25,7 @@ SEGMENT_BYTES = 4 << 20
 BLOCK_IDS = 1 << 15
 LANES = 64
 SCALE_BITS = 18
-# Words whose ids a task remembers.
+# Words whose ids a process remembers.
 REMEMBERED_WORDS = 1_000_000
 
 _LOWEST = np.uint64(1 << 31)
@@ -150,17 +150,28 @@ class WordEncoder:
         self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
         self.begin, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _tokenize(self, pieces: list[str]) -> list[np.ndarray]:
-        """The ids of each piece. Plain words, with one space in front, are done together."""
-        plain = [len(p) > 1 and p[0] == " " and not p[1].isspace() and " " not in p[1:] for p in pieces]
-        words = [p for p, is_plain in zip(pieces, plain) if is_plain]
+    def _tokenize(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Remember the ids of new pieces: where each one's begin, and how many it has.
+
+        Plain words, with one space in front, are tokenized together; only their first ids
+        begin with a space.
+        """
+        plain = np.array([len(p) > 1 and p[0] == " " and not p[1].isspace() and " " not in p[1:] for p in pieces])
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        words = [pieces[k] for k in order[: plain.sum()].tolist()]
         texts = ["".join(words[k : k + 2000]) for k in range(0, len(words), 2000)]
-        encode = lambda x: self.tokenizer.encode_batch_fast(x, add_special_tokens=False)
-        flat = [np.array(e.ids, np.uint32) for e in encode(texts)]
-        flat = np.concatenate(flat) if flat else np.zeros(0, np.uint32)
-        together = iter(np.split(flat, np.flatnonzero(self.opens[flat])[1:]))
-        alone = iter(encode([p for p, is_plain in zip(pieces, plain) if not is_plain]))
-        return [next(together) if is_plain else np.array(next(alone).ids, np.uint32) for is_plain in plain]
+        encode = lambda x: [e.ids for e in self.tokenizer.encode_batch_fast(x, add_special_tokens=False)]
+        together = np.concatenate([np.zeros(0, np.uint32), *(np.array(x, np.uint32) for x in encode(texts))])
+        bounds = np.append(np.flatnonzero(self.opens[together]), len(together))
+        alone = encode([pieces[k] for k in order[len(words) :].tolist()])
+        ids = np.concatenate([together, np.array([i for x in alone for i in x], np.uint32)])
+        length = np.concatenate([np.diff(bounds), np.array([len(x) for x in alone], np.int64)])
+        begin = np.empty(len(pieces), np.int64)
+        begin[order] = len(self.ids) + np.cumsum(length) - length
+        lengths = np.empty(len(pieces), np.int64)
+        lengths[order] = length
+        self.ids = np.concatenate([self.ids, ids])
+        return begin, lengths
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts of ``column``, and how many each text has; null is empty."""
@@ -168,7 +179,9 @@ class WordEncoder:
         space = np.flatnonzero(data[1:-1] == 0x20) + 1
         sure = lambda byte: (byte > 0x20) & (byte < 0x80)
         space = space[sure(data[space + 1]) | sure(data[space - 1])]
-        cuts = np.union1d(space, offsets)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[space] = is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         starts, ends = cuts[:-1], cuts[1:]
         hashes, index, piece = np.unique(
             TextBlock(column).span_hashes(starts, ends), return_index=True, return_inverse=True
@@ -181,12 +194,10 @@ class WordEncoder:
         new[there] = self.known[at[there]] != hashes[there]
         if new.any():
             raw = data.tobytes()
-            found = self._tokenize([raw[starts[k] : ends[k]].decode() for k in index[new]])
-            length = np.array([len(x) for x in found], np.int64)
+            begin, length = self._tokenize([raw[starts[k] : ends[k]].decode() for k in index[new].tolist()])
             self.known = np.insert(self.known, at[new], hashes[new])
-            self.begin = np.insert(self.begin, at[new], len(self.ids) + np.cumsum(length) - length)
+            self.begin = np.insert(self.begin, at[new], begin)
             self.length = np.insert(self.length, at[new], length)
-            self.ids = np.concatenate([self.ids, *found])
             at = np.searchsorted(self.known, hashes)
         at = at[piece]
         length = self.length[at]
@@ -195,6 +206,17 @@ class WordEncoder:
         return ids, np.diff(upto[np.searchsorted(cuts, offsets)])
 
 
+_encoders: dict[str, WordEncoder] = {}
+
+
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process, with the words that earlier tasks have met."""
+    if tokenizer_json not in _encoders:
+        _encoders.clear()
+        _encoders[tokenizer_json] = WordEncoder(tokenizer_json)
+    return _encoders[tokenizer_json]
+
+
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
     id_column: str = "doc_id", text_column: str = "text",
@@ -210,7 +232,7 @@ def write_token_files(
     texts = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = WordEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in text_blocks(batches, block_bytes=SEGMENT_BYTES):
             ids, lengths = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(lengths), end_id)
