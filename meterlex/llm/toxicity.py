@@ -29,9 +29,9 @@ WORDS = {
 }
 # Labelled texts to learn from, about; all of them if there are fewer.
 FIT_DOCUMENTS = 20_000
-# A learned insult is in this share of toxic texts at least, in five of them, and so many
+# A learned insult is in this share of toxic texts at least, in eight of them, and so many
 # times more common there than in others.
-LEAST_SHARE, LEAST_TEXTS, LEAST_RATIO = 0.05, 5, 8.0
+LEAST_SHARE, LEAST_TEXTS, LEAST_RATIO = 0.05, 8, 8.0
 
 CLAUSES = ("insult", "threat", "aimed insult", "aimed threat", "reported", "denied")
 _END = "end"
