@@ -1,14 +1,14 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and tables written between steps."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Rows below which a dimension-like side is broadcast instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Streams take files of any age. By default Spark forgets, and then skips, files that are a
+# week older than the newest one, while monthly deliveries lie a month apart.
+MAX_FILE_AGE = "36500d"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,22 +43,3 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``big`` to a dimension-like ``small`` side, broadcasting it only when its
-    row count is proven to be at most ``max_rows``.
-
-    The count runs once on the small side (which callers derive from fixed-size
-    tables such as the dictionary). Beyond the bound the join falls back to a
-    shuffle join, where adaptive execution handles skewed keys.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)

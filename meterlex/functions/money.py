@@ -23,6 +23,14 @@ def surcharged(amount: Column, rate: float) -> Column:
     return F.round(exact, 2).cast("double")
 
 
+def exact_sum(values: Column) -> Column:
+    """The sum of ``values``, to eight places, as a double.
+
+    Decimals add up to the same whatever the order of the rows, so equal totals are equal.
+    """
+    return F.sum(values.try_cast(DecimalType(20, 8))).cast("double")
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, NULL when the denominator is 0 or NULL."""
     return F.try_divide(numerator, denominator)

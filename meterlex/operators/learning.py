@@ -16,16 +16,24 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlex.config import join_small
 from meterlex.functions.calendar import duration_minutes, iso_weekday
 from meterlex.operators.lexicon import CATEGORY_POS_ORDER, DEFAULT_CATEGORY, CATEGORY_OF_SENSE
 
 
+# Places for vendors and zones in the models; ids beyond share a place.
+VENDOR_SLOTS, ZONE_SLOTS = 128, 300
+
+
 def _held_out() -> Column:
     """Trips whose pickup day of month is a multiple of 5 are held out for scoring."""
     return F.dayofmonth("pickup_ts") % 5 == 0
 
 
+def _slot(column: str, slots: int) -> Column:
+    """One of a fixed number of places for a value, however large the ids grow."""
+    return F.pmod(F.coalesce(F.col(column), F.lit(0)), F.lit(slots)).cast("int")
+
+
 def _encode(df: DataFrame, cols: list[str]) -> DataFrame:
     """One-hot encode small non-negative integer columns into ``<col>_vec``."""
     enc = OneHotEncoder(
@@ -67,17 +75,20 @@ def fare_regression(clean: DataFrame) -> DataFrame:
     held out, and score the held-out trips (pickup day of month a multiple of 5).
 
     A linear model with distance and duration terms, their card interactions (card
-    trips carry tips) and one-hot hour, weekday and payment type.
+    trips carry tips) and one-hot hour, weekday, payment type, vendor and zones.
     """
     rows = fare_rows(clean).withColumns(
         {
             "dist_card": F.col("trip_distance") * F.col("is_card"),
             "dur_card": F.col("duration_min") * F.col("is_card"),
             "dist_dur": F.col("trip_distance") * F.col("duration_min"),
+            "vendor_i": _slot("vendor_id", VENDOR_SLOTS),
+            "pu_i": _slot("pu_location_id", ZONE_SLOTS),
+            "do_i": _slot("do_location_id", ZONE_SLOTS),
             "pay_i": F.when(F.col("pay").between(0, 6), F.col("pay")).otherwise(F.lit(7)),
         }
     )
-    rows = _encode(rows, ["hour", "weekday", "pay_i"])
+    rows = _encode(rows, ["hour", "weekday", "pay_i", "vendor_i", "pu_i", "do_i"])
     assembler = VectorAssembler(
         inputCols=[
             "trip_distance",
@@ -88,6 +99,9 @@ def fare_regression(clean: DataFrame) -> DataFrame:
             "hour_vec",
             "weekday_vec",
             "pay_i_vec",
+            "vendor_i_vec",
+            "pu_i_vec",
+            "do_i_vec",
         ],
         outputCol="features",
     )
@@ -109,8 +123,8 @@ def trip_duration_regression(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Learn trip duration (minutes) from distance, pickup and drop-off borough, hour and
     vendor on trips not held out; score the held-out trips.
 
-    Boroughs come from the zone lookup (broadcast after a size check) so the model learns
-    per-area speeds without one parameter per zone.
+    Every trip with a distance and a known, positive duration is used. Boroughs come from
+    the zone lookup, so the model learns per-area speeds without one parameter per zone.
     """
     boroughs = zones.groupBy("location_id").agg(F.min("borough").alias("borough"))
     names = boroughs.select("borough").distinct().where(F.col("borough").isNotNull())
@@ -122,16 +136,19 @@ def trip_duration_regression(clean: DataFrame, zones: DataFrame) -> DataFrame:
     )
     pu = zone_idx.select(F.col("location_id").alias("pu_location_id"), F.col("b_idx").alias("pu_b"))
     do = zone_idx.select(F.col("location_id").alias("do_location_id"), F.col("b_idx").alias("do_b"))
+    minutes = duration_minutes(F.col("pickup_ts"), F.col("dropoff_ts"))
     rows = (
-        fare_rows(clean)
-        .where(F.col("duration_min") <= 600)
-        .transform(lambda df: join_small(df, pu, "pu_location_id", "left"))
-        .transform(lambda df: join_small(df, do, "do_location_id", "left"))
+        clean.where(F.col("trip_distance") > 0)
+        .withColumn("duration_min", minutes)
+        .where(F.col("duration_min") > 0)
+        .withColumn("hour", F.hour("pickup_ts"))
+        .transform(lambda df: df.join(pu, "pu_location_id", "left"))
+        .transform(lambda df: df.join(do, "do_location_id", "left"))
         .withColumns(
             {
                 "pu_b": F.coalesce(F.col("pu_b"), F.lit(-1)) + 1,
                 "do_b": F.coalesce(F.col("do_b"), F.lit(-1)) + 1,
-                "vendor_i": F.coalesce(F.col("vendor_id"), F.lit(0)).cast("int"),
+                "vendor_i": _slot("vendor_id", VENDOR_SLOTS),
                 "log_dist": F.log1p("trip_distance"),
             }
         )
@@ -192,7 +209,7 @@ def zone_demand_clusters(
     names = zones.groupBy(F.col("location_id").alias("pu_location_id")).agg(
         F.min("borough").alias("borough"), F.min("zone").alias("zone")
     )
-    return join_small(labelled, names, "pu_location_id", "left").select(
+    return labelled.join(names, "pu_location_id", "left").select(
         F.col("pu_location_id").alias("location_id"), "borough", "zone", "trips", "cluster"
     )
 

@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlex.config import join_small
 from meterlex.sources.lexical import Dictionary, lexicon_first_senses
 
 # Word category of a first sense's part of speech; anything else (such as 's',
@@ -40,7 +39,7 @@ def lemma_candidates(d: Dictionary, entries: DataFrame | None = None) -> DataFra
     from ``d.lexicon`` when not given.
     """
     if entries is None:
-        entries = lexicon_first_senses(d.lexicon).select("lemma", "pos")
+        entries = lexicon_first_senses(d.lexicon, any_sense=True).select("lemma", "pos")
     itself = entries.select(F.col("lemma").alias("form"), "pos", "lemma", F.lit(0).alias("ord"))
     exceptions = d.exceptions.where(
         F.col("form").isNotNull() & F.col("lemma").isNotNull() & F.col("ord").isNotNull()
@@ -51,7 +50,7 @@ def lemma_candidates(d: Dictionary, entries: DataFrame | None = None) -> DataFra
     ).select("pos", "suffix", "replacement", "ord")
     # The rules table is tiny and fixed; joining it by broadcast avoids funnelling the
     # lexicon into one partition per part of speech.
-    reached = join_small(entries, rules, "pos").where(F.col("lemma").endswith(F.col("replacement")))
+    reached = entries.join(rules, "pos").where(F.col("lemma").endswith(F.col("replacement")))
     stem = F.expr("substring(lemma, 1, length(lemma) - length(replacement))")
     by_rule = reached.select(F.concat(stem, F.col("suffix")).alias("form"), "pos", "lemma", "ord")
     # Suffix rules apply only to forms without an exception under that part of speech.
@@ -99,7 +98,7 @@ def annotations(d: Dictionary) -> DataFrame:
     so re-deriving a shared piece is cheaper than writing it out; callers write the
     finished table once.
     """
-    senses = lexicon_first_senses(d.lexicon)
+    senses = lexicon_first_senses(d.lexicon, any_sense=True)
     best = _best_per_form(lemma_candidates(d, senses.select("lemma", "pos")))
     per_form = best.select(
         "form",
@@ -146,9 +145,7 @@ def annotate(tokens: DataFrame, notes: DataFrame, token_col: str = "token") -> D
     ``notes`` is the :func:`annotations` table. It is broadcast when its checked row
     count allows, so the token stream is annotated map-side without a shuffle.
     """
-    looked_up = join_small(
-        tokens,
-        notes.withColumnRenamed("form", token_col).withColumn("_known", F.lit(True)),
+    looked_up = tokens.join(notes.withColumnRenamed("form", token_col).withColumn("_known", F.lit(True)),
         token_col,
         "left",
     )

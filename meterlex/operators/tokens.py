@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlex.config import join_small
 from meterlex.functions.text import PUNCTUATION, normalize, split_tokens
 
 
@@ -35,7 +34,7 @@ def remove_stopwords(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     its size is checked, so the token stream is never shuffled for it.
     """
     stops = stop_words.select(F.col("word").alias("token")).where(F.col("token").isNotNull()).distinct()
-    return join_small(tokens, stops, "token", "left_anti").select(*tokens.columns)
+    return tokens.join(stops, "token", "left_anti").select(*tokens.columns)
 
 
 def drop_empty_tokens(tokens: DataFrame) -> DataFrame:

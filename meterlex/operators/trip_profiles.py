@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlex.config import join_small
 from meterlex.functions.calendar import (
     duration_minutes,
     file_month,
@@ -158,7 +157,7 @@ def airport_trips_monthly(clean: DataFrame, zones: DataFrame) -> DataFrame:
     )
     pu = airport.select(F.col("location_id").alias("pu_location_id"), F.col("_air").alias("_pu_air"))
     do = airport.select(F.col("location_id").alias("do_location_id"), F.col("_air").alias("_do_air"))
-    tagged = join_small(join_small(clean, pu, "pu_location_id", "left"), do, "do_location_id", "left")
+    tagged = clean.join(pu, "pu_location_id", "left").join(do, "do_location_id", "left")
     from_air, to_air = _flag(F.col("_pu_air")), _flag(F.col("_do_air"))
     kind = (
         F.when(from_air & to_air, "both").when(from_air, "from_airport").otherwise("to_airport")
@@ -227,7 +226,7 @@ def zone_earnings_monthly(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """
     boroughs = _borough_of(zones, "pu_location_id", "borough")
     return (
-        join_small(clean.where(is_moving()), boroughs, "pu_location_id", "left")
+        clean.where(is_moving()).join(boroughs, "pu_location_id", "left")
         .groupBy("borough", "month")
         .agg(F.count(F.lit(1)).alias("trips"), *_money_and_miles())
         .withColumn("gain_per_mile", ratio(F.col("gains"), F.col("distance")))
@@ -236,10 +235,10 @@ def zone_earnings_monthly(clean: DataFrame, zones: DataFrame) -> DataFrame:
 
 def borough_flow_matrix(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, money and miles between pickup and drop-off boroughs over all months."""
-    origin = join_small(clean, _borough_of(zones, "pu_location_id", "from_borough"),
+    origin = clean.join(_borough_of(zones, "pu_location_id", "from_borough"),
                         "pu_location_id", "left")
     return (
-        join_small(origin, _borough_of(zones, "do_location_id", "to_borough"),
+        origin.join(_borough_of(zones, "do_location_id", "to_borough"),
                    "do_location_id", "left")
         .groupBy("from_borough", "to_borough")
         .agg(F.count(F.lit(1)).alias("trips"), *_money_and_miles())
@@ -337,15 +336,16 @@ def route_popularity_top(clean: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def stratified_trip_sample(clean: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Each row kept independently with probability ``fraction``, the same for every
-    vendor (a Bernoulli sample, so every vendor is sampled at the same rate).
+def stratified_trip_sample(
+    clean: DataFrame, row_key: str, fraction: float = 0.01, seed: int = 7
+) -> DataFrame:
+    """Each row kept independently with probability ``fraction``, the same for every vendor.
 
-    The sampler runs inside each scan task with no shuffle; its generator is seeded
-    from ``seed`` and the partition index, so the same input files and seed give the
-    same rows, also when a lost task is re-run.
+    A row is chosen by a hash of ``seed`` and its number in the column ``row_key``, which is
+    dropped. So the same input and seed give the same rows, however the scan is split.
     """
-    return clean.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(row_key)), F.lit(1_000_000_000))
+    return clean.where(draw < round(fraction * 1_000_000_000)).drop(row_key)
 
 
 # --- rollups and running figures -----------------------------------------------------

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlex.config import cut_lineage, join_small
-from meterlex.functions.money import ratio
+from meterlex.config import cut_lineage
+from meterlex.functions.money import exact_sum, ratio
 
 
 def is_moving() -> Column:
@@ -61,16 +61,16 @@ def vendor_month_summary(trips: DataFrame, amounts: dict[str, Column] | None = N
     extra = []
     for name, expr in (amounts or {}).items():
         extra += [
-            F.sum(expr).alias(f"gains_{name}"),
-            F.sum(F.when(moving, expr)).alias(f"moving_gains_{name}"),
+            exact_sum(expr).alias(f"gains_{name}"),
+            exact_sum(F.when(moving, expr)).alias(f"moving_gains_{name}"),
         ]
     return trips.groupBy("vendor_id", "month").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(amount).alias("gains"),
-        F.sum(dist).alias("distance"),
+        exact_sum(amount).alias("gains"),
+        exact_sum(dist).alias("distance"),
         F.count_if(moving).alias("moving_trips"),
-        F.sum(F.when(moving, amount)).alias("moving_gains"),
-        F.sum(F.when(moving, dist)).alias("moving_distance"),
+        exact_sum(F.when(moving, amount)).alias("moving_gains"),
+        exact_sum(F.when(moving, dist)).alias("moving_distance"),
         F.count_if(canceled).alias("canceled_trips"),
         *extra,
     )
@@ -135,18 +135,30 @@ def vendor_vs_overall(earnings: DataFrame) -> DataFrame:
 
 
 def above_average_vendors(earnings: DataFrame) -> DataFrame:
-    """Vendors whose mean ratio is strictly above the overall mean (unrounded values)."""
-    return vendor_vs_overall(earnings).where(F.col("vendor_avg") > F.col("overall_avg"))
+    """Vendors whose mean ratio is strictly above the overall mean (unrounded values).
+
+    The means are compared without dividing: a vendor's sum times the number of all cells,
+    against the sum of all cells times the vendor's. In decimals, equal means stay equal.
+    """
+    cells = earnings.select("vendor_id", F.col("gain_per_mile").try_cast("decimal(24,10)").alias("r"))
+    above = earnings.sparkSession.sql(
+        "SELECT vendor_id FROM {cells} GROUP BY vendor_id "
+        "HAVING sum(r) * CAST((SELECT count(r) FROM {cells}) AS DECIMAL(9, 0)) "
+        "> (SELECT sum(r) FROM {cells}) * CAST(count(r) AS DECIMAL(9, 0))",
+        cells=cells,
+    ).withColumnRenamed("vendor_id", "_v")
+    means = vendor_vs_overall(earnings)
+    return means.join(above, means["vendor_id"].eqNullSafe(above["_v"]), "left_semi")
 
 
 def trips_of_vendors(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     """Trips whose vendor_id is one of ``vendors``; a NULL vendor never matches.
 
     A semi-join: each trip is kept at most once, whatever the right side holds.
-    The vendor side has one row per vendor; it is broadcast after its row count is
-    checked, so the trips are filtered map-side without a shuffle.
+    The vendor side has one row per vendor, so adaptive execution broadcasts it and the
+    trips are filtered without a shuffle.
     """
-    return join_small(trips, vendors.select("vendor_id"), "vendor_id", "left_semi")
+    return trips.join(vendors.select("vendor_id"), "vendor_id", "left_semi")
 
 
 # --- cancellations -----------------------------------------------------------------
@@ -197,7 +209,7 @@ def vendor_totals(summary: DataFrame) -> DataFrame:
     """Per vendor over all months: money, miles and their ratio over all trips."""
     return (
         summary.groupBy("vendor_id")
-        .agg(F.sum("gains").alias("gains"), F.sum("distance").alias("distance"))
+        .agg(exact_sum(F.col("gains")).alias("gains"), exact_sum(F.col("distance")).alias("distance"))
         .withColumn("gain_per_mile", ratio(F.col("gains"), F.col("distance")))
     )
 

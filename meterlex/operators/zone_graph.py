@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlex.config import DEFAULT_BROADCAST_ROWS, cut_lineage
+from meterlex.config import cut_lineage
 from meterlex.operators.trip_summary import is_canceled
 
 
@@ -31,10 +31,9 @@ def flow_edges(clean: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-8,
+    tol: float = 1e-7,
     max_iter: int = 1000,
     check_every: int = 5,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """(node, rank): PageRank of a weighted directed graph, ranks summing to 1.
 
@@ -47,8 +46,7 @@ def pagerank(
     depends on the graph and d, not on how many trips built the edges.
 
     Each step is one shuffle: the edge table (partitioned once by source) is joined
-    with the rank vector, broadcast when the node count is within
-    ``broadcast_rows``, and contributions are summed per target together with a
+    with the rank vector and contributions are summed per target together with a
     zero row per node.
     """
     spark = edges.sparkSession
@@ -64,13 +62,11 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
-    small = n <= broadcast_rows
     base = 1.0 / n
     zeros = nodes.select("node", F.lit(0.0).alias("_c"))
 
     def step(x: DataFrame) -> DataFrame:
-        vec = F.broadcast(x) if small else x
-        contrib = probs.join(vec, probs["src"] == vec["node"]).select(
+        contrib = probs.join(x, probs["src"] == x["node"]).select(
             F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("_c")
         )
         return (
@@ -96,10 +92,12 @@ def pagerank(
         x = nxt
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"the ranks did not settle in {max_iter} steps")
     return spark.sql("SELECT node, x / (SELECT sum(x) FROM {x}) AS rank FROM {x}", x=x)
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, component_id, component_size): components of an undirected graph, each
     labelled by its smallest node id.
 
@@ -110,7 +108,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 100
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = cut_lineage(both.where(F.col("a") != F.col("b")).distinct())
     labels = cut_lineage(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_iter):
+    while True:
         offers = both.join(labels, both["b"] == labels["node"]).select(
             F.col("a").alias("node"), F.col("label")
         )

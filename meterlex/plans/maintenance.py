@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterlex.functions.calendar import file_month, file_name_of
+from meterlex.config import MAX_FILE_AGE
+from meterlex.functions.calendar import file_month, file_name_of, file_year
 from meterlex.operators.trip_profiles import validate_trips
 from meterlex.operators.trip_summary import vendor_month_summary
 from meterlex.sources.tables import conform
@@ -60,15 +61,19 @@ def upsert_vendor_month_summary(clean_batch: DataFrame, table_dir: str) -> None:
 
     The table is partitioned by month and each delivered month's partition is
     replaced, so re-delivering a month replaces its cells, and deliveries in any
-    order give the same table.
+    order give the same table. Equal months of different years lie apart.
     """
-    (
-        vendor_month_summary(clean_batch)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(table_dir)
-    )
+    dated = clean_batch.withColumn("year", file_year(F.col("source_file")))
+    years = [row["year"] for row in dated.select("year").distinct().orderBy("year").collect()]
+    for year in years:
+        (
+            vendor_month_summary(dated.where(F.col("year").eqNullSafe(year)))
+            .withColumn("year", F.lit(year).cast("int"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year", "month")
+            .parquet(table_dir)
+        )
 
 
 SUMMARY_COLUMNS = [
@@ -84,8 +89,13 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def read_vendor_month_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*SUMMARY_COLUMNS)
+def read_vendor_month_summary(
+    spark: SparkSession, table_dir: str, year: int | None = None
+) -> DataFrame:
+    """The summary table, or only ``year`` of a table that holds several."""
+    table = spark.read.parquet(table_dir)
+    table = table if year is None else table.where(F.col("year") == year)
+    return table.select(*SUMMARY_COLUMNS)
 
 
 def load_new_month_files(
@@ -110,8 +120,10 @@ def load_new_month_files(
     values cast to the declared types. It defaults to the declared trip columns.
     ``max_files_per_trigger`` bounds each micro-batch when a large backlog arrives.
     """
-    reader = spark.readStream.schema(file_schema or _file_schema()).option(
-        "recursiveFileLookup", "true"
+    reader = (
+        spark.readStream.schema(file_schema or _file_schema())
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -23,8 +23,10 @@ from meterlex.sources.trips import load_trips
 from meterlex.streaming import trips as st
 from meterlex.streaming import words as sw
 
-TRIP_FILES = "taxi_trips.parquet"
-LINE_FILES = "corpus_lines.parquet"
+# A pattern that only the table itself matches, be it one file or a folder of files: a
+# stream reads the files below such a path, but rejects the plain path of a single file.
+TRIP_FILES = "taxi_trips.parque[t]"
+LINE_FILES = "corpus_lines.parque[t]"
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -34,7 +36,7 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def streaming_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _dirs(spark, "stream_clean")
-    st.stream_clean_trips(spark, data_dir, out, cp, file_pattern=TRIP_FILES)
+    st.stream_clean_trips(spark, f"{data_dir}/{TRIP_FILES}", out, cp)
     return spark.read.parquet(out).select(
         "vendor_id", "pickup_ts", "dropoff_ts", "trip_distance", "pu_location_id",
         "do_location_id", "payment_type", "total_amount", "source_file", "month",
@@ -43,39 +45,38 @@ def streaming_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_vendor_month_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _dirs(spark, "stream_earnings")
-    st.stream_vendor_month_earnings(spark, data_dir, out, cp, file_pattern=TRIP_FILES)
+    st.stream_vendor_month_earnings(spark, f"{data_dir}/{TRIP_FILES}", out, cp)
     return st.read_vendor_month_earnings(spark, out)
 
 
 def streaming_canceled_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _dirs(spark, "stream_canceled")
-    st.stream_canceled_counts(spark, data_dir, out, cp, file_pattern=TRIP_FILES)
+    st.stream_canceled_counts(spark, f"{data_dir}/{TRIP_FILES}", out, cp)
     return st.read_canceled_counts(spark, out)
 
 
 def streaming_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _dirs(spark, "stream_hourly")
-    st.stream_hourly_zone_demand(spark, data_dir, out, cp, file_pattern=TRIP_FILES)
+    st.stream_hourly_zone_demand(spark, f"{data_dir}/{TRIP_FILES}", out, cp)
     return st.read_hourly_zone_demand(spark, out)
 
 
 def streaming_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _dirs(spark, "stream_quarantine")
-    st.stream_trip_quarantine(spark, data_dir, out, cp, file_pattern=TRIP_FILES)
+    st.stream_trip_quarantine(spark, f"{data_dir}/{TRIP_FILES}", out, cp)
     return st.read_trip_quarantine(spark, out)
 
 
 def streaming_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _dirs(spark, "stream_dedupe")
-    st.stream_dedupe_trips(spark, data_dir, out, cp, file_pattern=TRIP_FILES)
+    st.stream_dedupe_trips(spark, f"{data_dir}/{TRIP_FILES}", out, cp)
     return spark.read.parquet(out)
 
 
 def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _dirs(spark, "stream_words")
-    sw.stream_word_counts(
-        spark, data_dir, load_dictionary(spark, data_dir), out, cp, file_pattern=LINE_FILES
-    )
+    dictionary = load_dictionary(spark, data_dir)
+    sw.stream_word_counts(spark, f"{data_dir}/{LINE_FILES}", dictionary, out, cp)
     return sw.read_word_counts(spark, out)
 
 

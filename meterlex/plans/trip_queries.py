@@ -7,18 +7,24 @@ session's shared work folder and return the table read back from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from meterlex.config import cut_lineage, new_output_dir
 from meterlex.operators import cleaning
 from meterlex.operators import trip_profiles as tp
 from meterlex.operators import trip_summary as ts
-from meterlex.plans.trip_reports import label_raw_months, run_trip_reports
+from meterlex.plans.trip_reports import (
+    label_raw_months,
+    run_trip_reports,
+    run_trip_reports_with_surcharge,
+)
 from meterlex.sources.trips import (
     LABELLED_TRIP_SCHEMA,
     REPORT_COLUMNS,
     load_trips,
     load_zones,
+    read_labelled_files,
     read_trip_table,
     write_trip_table,
 )
@@ -163,6 +169,36 @@ def trip_reports_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_trip_reports(_clean(spark, data_dir), new_output_dir(spark, "reports_cleaned"))
 
 
+def trip_reports_from_labelled_files(
+    spark: SparkSession, files: list[tuple[str, int | str]], rate: float = SURCHARGE_RATE
+) -> DataFrame:
+    """The yearly job from monthly files, each given with the label of its month.
+
+    Returns the stacked reports on cleaned trips (scenario 'base') and on repriced ones
+    ('surcharge'), with the above-average vendors worked out anew.
+    """
+    clean = cleaning.clean_trips(read_labelled_files(spark, files))
+    out = new_output_dir(spark, "reports_from_files")
+    base, surcharge = run_trip_reports_with_surcharge(clean, out, rate)
+    return base.select(F.lit("base").alias("scenario"), "*").unionByName(
+        surcharge.select(F.lit("surcharge").alias("scenario"), "*")
+    )
+
+
+def trip_reports_printed_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five cleaned reports with each row's place as printed; null where none is set."""
+    reports = trip_reports_cleaned(spark, data_dir)
+    vendor, month = F.asc_nulls_first("vendor_id"), F.asc_nulls_last("month")
+    # Equal ratios can differ in their last bit after the division.
+    highest = F.round("value", 9).desc_nulls_last()
+    orders = {"earnings": (vendor, month), "rank_year": (highest, vendor), "rank_month": (month, highest, vendor)}
+    place = F.lit(None).cast("int")
+    for report, order in orders.items():
+        by = Window.partitionBy("report").orderBy(*order)
+        place = F.when(F.col("report") == report, F.row_number().over(by)).otherwise(place)
+    return reports.select("report", place.alias("position"), "vendor_id", "month", "value")
+
+
 def trip_reports_cleaned_surcharge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, reprice card trips, then the five reports on the repriced amounts."""
     repriced = cleaning.card_surcharge(_clean(spark, data_dir), SURCHARGE_RATE)
@@ -245,7 +281,8 @@ def route_popularity_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tp.stratified_trip_sample(_clean(spark, data_dir), fraction=0.01, seed=7)
+    trips = load_trips(spark, data_dir, row_key="row_key")
+    return tp.stratified_trip_sample(cleaning.clean_trips(trips), "row_key", fraction=0.01, seed=7)
 
 
 def vendor_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,11 @@ def word_frequency_top_n(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
     return wd.top_words(spark.read.parquet(out), n)
 
 
+def word_frequency_top_500(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word-frequency report with the 500 most frequent words."""
+    return word_frequency_top_n(spark, data_dir, n=500)
+
+
 def top_words_by_category(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Whole tagging job: writes the tagged token table, then returns the ``n`` most
     frequent words of each category computed from the written table."""

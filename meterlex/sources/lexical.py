@@ -86,20 +86,23 @@ def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def valid_lexicon(lexicon: DataFrame) -> DataFrame:
-    """Lexicon rows with known part-of-speech codes, one row per (lemma, pos, sense_no)."""
+def valid_lexicon(lexicon: DataFrame, any_sense: bool = False) -> DataFrame:
+    """Lexicon rows with known part-of-speech codes, one row per (lemma, pos, sense_no).
+
+    With ``any_sense``, the code of the sense itself need not be known.
+    """
     return lexicon.where(
         F.col("lemma").isNotNull()
         & F.col("pos").isin(*PARTS_OF_SPEECH)
-        & F.col("sense_pos").isin(*SENSE_POS)
+        & (F.lit(any_sense) | F.col("sense_pos").isin(*SENSE_POS))
         & F.col("sense_no").isNotNull()
     ).dropDuplicates(["lemma", "pos", "sense_no"])
 
 
-def lexicon_first_senses(lexicon: DataFrame) -> DataFrame:
+def lexicon_first_senses(lexicon: DataFrame, any_sense: bool = False) -> DataFrame:
     """One row per (lemma, pos): the part of speech of its first sense and its number
     of senses. Lemmas compare exactly (case and underscores kept)."""
-    return valid_lexicon(lexicon).groupBy("lemma", "pos").agg(
+    return valid_lexicon(lexicon, any_sense).groupBy("lemma", "pos").agg(
         F.min_by("sense_pos", "sense_no").alias("first_sense_pos"),
         F.count(F.lit(1)).alias("senses"),
     )

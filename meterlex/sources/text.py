@@ -56,7 +56,8 @@ def read_text_files(spark: SparkSession, base_dir: str) -> DataFrame:
         .select(
             # A CRLF file reads like an LF file: the terminator's carriage return goes.
             F.regexp_replace(F.col("value"), r"\r\z", "").alias("line"),
-            F.col("_metadata.file_path").alias("_path"),
+            # The path is a URI; a literal plus sign must survive the decoding.
+            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_id"),
         )

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 from meterlex.functions.calendar import file_month, file_name_of
-from meterlex.sources.tables import conform, read_table
+from meterlex.sources.tables import conform, read_table, table_path
 
 # Columns of a raw trip record, in file order, with their declared types.
 RAW_TRIP_SCHEMA = StructType(
@@ -98,9 +98,18 @@ def tag_month(trips: DataFrame, label) -> DataFrame:
     return trips.withColumn("month", F.lit(label))
 
 
-def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip table of ``data_dir`` under the declared schema, labelled with ``month``."""
-    return with_file_month(read_table(spark, data_dir, "taxi_trips", RAW_TRIP_SCHEMA))
+def load_trips(spark: SparkSession, data_dir: str, row_key: str | None = None) -> DataFrame:
+    """The trip table of ``data_dir`` under the declared schema, labelled with ``month``.
+
+    ``row_key`` adds a column of that name that tells the rows of the table apart, equal
+    ones too: a hash of the file a row is stored in and its place there.
+    """
+    if row_key is None:
+        return with_file_month(read_table(spark, data_dir, "taxi_trips", RAW_TRIP_SCHEMA))
+    stored = spark.read.parquet(table_path(data_dir, "taxi_trips"))
+    key = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias(row_key)
+    schema = StructType([*RAW_TRIP_SCHEMA.fields, StructField(row_key, LongType())])
+    return with_file_month(conform(stored.select("*", key), schema))
 
 
 def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,18 +143,28 @@ def read_monthly_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, [read_monthly_file(spark, p) for p in paths])
 
 
+def read_labelled_files(spark: SparkSession, files: list[tuple[str, int | str]]) -> DataFrame:
+    """Union by column name of monthly files given as (path, month label)."""
+    if not files:
+        raise ValueError("no monthly trip files given")
+    return reduce(
+        DataFrame.unionByName, [tag_month(read_monthly_file(spark, p), label) for p, label in files]
+    )
+
+
 def write_trip_table(trips: DataFrame, table_dir: str) -> None:
-    """Write ``trips`` partitioned by month, replacing exactly the months it contains.
+    """Write ``trips`` partitioned by month and monthly file, replacing the files it contains.
 
-    Dynamic partition overwrite makes a rerun of a month replace that month's
-    partition instead of adding to it; other months are left alone. The month is the
-    label of the file a row came from, so a scan task reading a split of one monthly
-    file writes into one partition only: one output file per task, with no shuffle.
+    Dynamic partition overwrite makes a rerun of a file replace that file's partition
+    instead of adding to it; other files, also those of the same month of another year, are
+    left alone. Rows are gathered by partition first, so that each is written as a few large
+    files; adaptive execution splits the large ones.
     """
     (
-        trips.write.mode("overwrite")
+        trips.hint("rebalance", "month", "source_file")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
+        .partitionBy("month", "source_file")
         .parquet(table_dir)
     )
 

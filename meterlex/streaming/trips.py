@@ -27,6 +27,7 @@ from meterlex.functions.money import ratio
 from meterlex.operators.cleaning import clean_trips
 from meterlex.operators.trip_profiles import validate_trips
 from meterlex.operators.trip_summary import is_canceled, is_moving
+from meterlex.config import MAX_FILE_AGE
 from meterlex.sources.trips import RAW_TRIP_SCHEMA, with_file_month
 
 
@@ -39,7 +40,7 @@ def trip_stream(
     """Raw trips arriving as Parquet files in the folder ``source`` (optionally only
     files matching ``file_pattern``), read with the declared trip schema and labelled
     with the file month."""
-    reader = spark.readStream.schema(RAW_TRIP_SCHEMA)
+    reader = spark.readStream.schema(RAW_TRIP_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_pattern:

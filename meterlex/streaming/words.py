@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlex.operators.lexicon import annotations
 from meterlex.operators.tokens import kept_tokens
 from meterlex.operators.words import tag_tokens, word_counts
-from meterlex.config import cut_lineage
+from meterlex.config import MAX_FILE_AGE, cut_lineage
 from meterlex.sources.lexical import Dictionary
 from meterlex.sources.text import LINE_SCHEMA
 from meterlex.streaming.trips import current_rows, publish_changes
@@ -26,7 +26,7 @@ def line_stream(
     file_pattern: str | None = None,
 ) -> DataFrame:
     """Line records (file_name, line_no, line) arriving as Parquet files under ``source``."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_pattern:

@@ -13,7 +13,7 @@ def data_root() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR is not set")
     return root
 
 
@@ -32,9 +32,7 @@ def spark():
     # Jobs write to the shared folder named by spark.checkpoint.dir; tests give
     # one only where the environment has none.
     if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="meterlex-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterlex-tests-"))
     yield session
     session.stop()
 
