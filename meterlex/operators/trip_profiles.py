@@ -221,7 +221,7 @@ def _borough_of(zones: DataFrame, key: str, name: str) -> DataFrame:
 def zone_earnings_monthly(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Earnings per mile of moving trips by pickup borough and file month.
 
-    The zone table is a small lookup, broadcast after its size is checked; a zone missing from it
+    The zone table is a small lookup; a zone missing from it
     gives a NULL borough rather than losing the trip.
     """
     boroughs = _borough_of(zones, "pu_location_id", "borough")

@@ -3,7 +3,7 @@ dictionary tables of ``data_dir`` and returns its result as a DataFrame.
 
 The dictionary annotations (noun lemma, counted word and category per known form)
 are derived from the dictionary alone, materialised once per job in the shared
-checkpoint folder, and then joined to the token stream by a size-checked broadcast.
+checkpoint folder, and then joined to the tokens.
 """
 
 from __future__ import annotations

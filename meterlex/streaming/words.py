@@ -1,7 +1,7 @@
 """Corpus lines as a stream: running word counts.
 
 Lines are normalised, split and stripped of stop words as they arrive, then joined
-to the static dictionary annotations (a broadcast lookup, size-checked) and counted
+to the static dictionary annotations and counted
 per word in update mode. Changed counts are published per micro-batch like the trip
 aggregates, so restarts neither lose nor double-count lines.
 """
