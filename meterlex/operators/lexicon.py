@@ -48,8 +48,6 @@ def lemma_candidates(d: Dictionary, entries: DataFrame | None = None) -> DataFra
     rules = d.rules.where(
         (F.length("suffix") > 0) & F.col("replacement").isNotNull() & F.col("ord").isNotNull()
     ).select("pos", "suffix", "replacement", "ord")
-    # The rules table is tiny and fixed; joining it by broadcast avoids funnelling the
-    # lexicon into one partition per part of speech.
     reached = entries.join(rules, "pos").where(F.col("lemma").endswith(F.col("replacement")))
     stem = F.expr("substring(lemma, 1, length(lemma) - length(replacement))")
     by_rule = reached.select(F.concat(stem, F.col("suffix")).alias("form"), "pos", "lemma", "ord")
@@ -142,8 +140,8 @@ def lemma_map(candidates: DataFrame, pos: str) -> DataFrame:
 def annotate(tokens: DataFrame, notes: DataFrame, token_col: str = "token") -> DataFrame:
     """Add noun_lemma, word, category and ``known`` to each row of ``tokens``.
 
-    ``notes`` is the :func:`annotations` table. It is broadcast when its checked row
-    count allows, so the token stream is annotated map-side without a shuffle.
+    ``notes`` is the :func:`annotations` table. Spark broadcasts it while it is
+    small, and then does not shuffle the tokens.
     """
     looked_up = tokens.join(notes.withColumnRenamed("form", token_col).withColumn("_known", F.lit(True)),
         token_col,

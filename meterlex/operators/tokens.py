@@ -30,8 +30,8 @@ def tokenize(normalized: DataFrame) -> DataFrame:
 def remove_stopwords(tokens: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Tokens that are not exactly a stop word (case-sensitive, no trimming).
 
-    The stop list is deduplicated and joined as an anti-join; it is broadcast after
-    its size is checked, so the token stream is never shuffled for it.
+    The stop list is deduplicated and joined as an anti-join. Spark broadcasts it
+    while it is small, and then does not shuffle the tokens.
     """
     stops = stop_words.select(F.col("word").alias("token")).where(F.col("token").isNotNull()).distinct()
     return tokens.join(stops, "token", "left_anti").select(*tokens.columns)
