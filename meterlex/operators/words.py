@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlex.config import cut_lineage
 from meterlex.operators.lexicon import annotate
 
 CATEGORIES = ("noun", "verb", "adjective", "adverb")
@@ -27,6 +28,35 @@ def tag_tokens(kept: DataFrame, notes: DataFrame) -> DataFrame:
     )
 
 
+def count_words(kept: DataFrame, notes: DataFrame, *columns: str) -> DataFrame:
+    """(*columns, n): occurrences by any of word, category and file_name.
+
+    Equal tokens are counted before they are looked up, so the dictionary join sees each
+    distinct token once (per file), however often it occurs.
+    """
+    place = [c for c in columns if c == "file_name"]
+    tokens = kept.groupBy(*place, "token").agg(F.count(F.lit(1)).alias("n"))
+    return annotate(tokens, notes).where(F.col("word") != "").groupBy(*columns).agg(F.sum("n").alias("n"))
+
+
+def rank_words(counts: DataFrame) -> DataFrame:
+    """(position, word, n) of all words by frequency, ties by word (code points).
+
+    The words are cut into ranges of that order. Each range is numbered by itself, from
+    the number of words in the ranges before it, so no task holds the whole vocabulary.
+    """
+    order = [F.col("n").desc(), F.col("word")]
+    ranges = cut_lineage(counts.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start")
+    )
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.withColumn("_place", place).join(starts, "_range").select(
+        (F.col("_start") + F.col("_place")).cast("int").alias("position"), "word", "n"
+    )
+
+
 def word_counts(tagged: DataFrame) -> DataFrame:
     """(word, n): occurrences of every counted word over the whole corpus."""
     return tagged.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
@@ -118,16 +148,15 @@ def word_bigrams(tagged: DataFrame) -> DataFrame:
     return pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
 
 
-def tf_idf_by_file(tagged: DataFrame) -> DataFrame:
-    """Term frequency x inverse file frequency of each (file, word).
+def tf_idf_by_file(pairs: DataFrame) -> DataFrame:
+    """Term frequency x inverse file frequency of each (file_name, word, n) of ``pairs``,
+    which is read several times and should be a written table.
 
     tf = n / rows of the file, idf = ln(F / df) with F the number of files and df the
     files containing the word. File totals and F are small aggregates; F enters as
     a scalar subquery.
     """
-    spark = tagged.sparkSession
-    pairs = tagged.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n"))
-    return spark.sql(
+    return pairs.sparkSession.sql(
         """
         WITH file_rows AS (SELECT file_name, sum(n) AS rows FROM {pairs} GROUP BY file_name),
              doc_freq AS (SELECT word, count(*) AS df FROM {pairs} GROUP BY word),

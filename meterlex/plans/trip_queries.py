@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlex.config import cut_lineage, new_output_dir
-from meterlex.operators import cleaning
+from meterlex.operators import cleaning, fleet
 from meterlex.operators import trip_profiles as tp
 from meterlex.operators import trip_summary as ts
 from meterlex.plans.trip_reports import (
@@ -240,6 +240,16 @@ def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def fleet_peak_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many taxis each vendor has on the road at its busiest moment of every day."""
+    return fleet.fleet_peak_daily(cleaning.clean_trips(load_trips(spark, data_dir).distinct()))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the trips that start in each zone on each day of December 2023."""
+    return fleet.zone_demand_forecast(_clean(spark, data_dir), load_zones(spark, data_dir))
+
+
 def late_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return tp.late_trips_by_file(load_trips(spark, data_dir))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlex.config import cut_lineage, new_output_dir
 from meterlex.operators import lexicon as lx
+from meterlex.operators import text_reports as tr
 from meterlex.operators import tokens as tk
 from meterlex.operators import words as wd
 from meterlex.sources.lexical import (
@@ -21,7 +22,8 @@ from meterlex.sources.lexical import (
     lexicon_first_senses as first_senses,
     load_dictionary,
 )
-from meterlex.sources.text import load_lines
+from meterlex.functions.text import normalize, split_tokens
+from meterlex.sources.text import load_lines, read_plain_lines
 
 TOP_N = 20
 
@@ -44,6 +46,11 @@ def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return wd.tag_tokens(_kept(spark, data_dir, d), _notes(d))
 
 
+def _counted(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    d = _dictionary(spark, data_dir)
+    return wd.count_words(_kept(spark, data_dir, d), _notes(d), *columns)
+
+
 def _annotated_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct kept tokens with counts and their annotations (vocabulary-sized)."""
     d = _dictionary(spark, data_dir)
@@ -114,18 +121,18 @@ def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wd.word_counts(_tagged(spark, data_dir))
+    return _counted(spark, data_dir, "word")
 
 
 def word_counts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wd.word_counts_by_category(_tagged(spark, data_dir))
+    return _counted(spark, data_dir, "category", "word")
 
 
 def word_frequency_top_n(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Whole word-frequency job: tokens, stop words, lemmas, counts; writes the word
     counts table and returns the ``n`` most frequent words."""
     out = new_output_dir(spark, "word_counts")
-    wd.word_counts(_tagged(spark, data_dir)).write.mode("overwrite").parquet(out)
+    _counted(spark, data_dir, "word").write.mode("overwrite").parquet(out)
     return wd.top_words(spark.read.parquet(out), n)
 
 
@@ -134,6 +141,33 @@ def word_frequency_top_500(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_frequency_top_n(spark, data_dir, n=500)
 
 
+def word_frequency_of_files(spark: SparkSession, files_dir: str, data_dir: str) -> DataFrame:
+    """The word-frequency job on the plain-text files under ``files_dir``, with the
+    dictionary of ``data_dir``: writes the word counts table and ranks all words."""
+    d = _dictionary(spark, data_dir)
+    tokens = read_plain_lines(spark, files_dir).select(F.explode(split_tokens(normalize(F.col("line")))).alias("token"))
+    out = new_output_dir(spark, "word_counts")
+    wd.count_words(tk.remove_stopwords(tokens, d.stop_words), _notes(d), "word").write.parquet(out)
+    return wd.rank_words(spark.read.parquet(out))
+
+
+def word_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the files and lines in which every counted word occurs."""
+    return cut_lineage(tr.word_concordance(_tagged(spark, data_dir)), "concordance")
+
+
+def speaker_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every speaker of a play says, and with how many different words."""
+    d = _dictionary(spark, data_dir)
+    return tr.speaker_profiles(load_lines(spark, data_dir), d.stop_words, _notes(d))
+
+
+def unknown_word_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary words one edit away from the words that the dictionary lacks."""
+    lemmas = _dictionary(spark, data_dir).lexicon.select("lemma")
+    return tr.word_suggestions(unknown_words(spark, data_dir), lemmas)
+
+
 def top_words_by_category(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """Whole tagging job: writes the tagged token table, then returns the ``n`` most
     frequent words of each category computed from the written table."""
@@ -143,7 +177,7 @@ def top_words_by_category(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
 
 
 def lemma_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wd.lemma_category_conflicts(wd.word_counts_by_category(_tagged(spark, data_dir)))
+    return wd.lemma_category_conflicts(_counted(spark, data_dir, "category", "word"))
 
 
 def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +189,7 @@ def word_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tf_idf_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wd.tf_idf_by_file(_tagged(spark, data_dir))
+    return wd.tf_idf_by_file(cut_lineage(_counted(spark, data_dir, "file_name", "word"), "file_words"))
 
 
 def category_share_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,6 +185,28 @@ SELECT * FROM (
 WHERE rank <= 5"""
 )
 
+WORD_CONCORDANCE = (
+    ANNOTATED
+    + """
+SELECT word, file_name, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM tagged GROUP BY word, file_name"""
+)
+
+SPEAKER_PROFILES = (
+    ANNOTATED
+    + """,
+marked AS (SELECT *, nullif(regexp_extract(line, '^([A-Z]{2,})[.]$', 1), '') AS tag FROM corpus_lines),
+spoken AS (
+  SELECT *, last_value(tag IGNORE NULLS) OVER (PARTITION BY file_name ORDER BY line_no) AS speaker FROM marked
+)
+SELECT s.file_name, s.speaker, count(DISTINCT CASE WHEN s.tag IS NOT NULL THEN s.line_no END) AS speeches,
+       count(DISTINCT CASE WHEN t.word IS NOT NULL THEN s.line_no END) AS lines,
+       count(t.word) AS words, count(DISTINCT t.word) AS vocabulary
+FROM spoken s LEFT JOIN tagged t
+  ON t.file_name = s.file_name AND t.line_no = s.line_no AND s.tag IS NULL AND NOT starts_with(s.line, '[')
+WHERE s.speaker IS NOT NULL GROUP BY s.file_name, s.speaker"""
+)
+
 WORD_BIGRAMS = (
     ANNOTATED
     + """,

@@ -81,6 +81,16 @@ def read_text_files(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def read_plain_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(line) of every plain-text file under ``base_dir``, without numbers or file names.
+
+    A line ends at LF, CR LF or CR. A byte order mark at the start of a file is no text,
+    and bytes that are not UTF-8 read as U+FFFD. Nothing is shuffled.
+    """
+    files = spark.read.schema(TEXT_FILE_SCHEMA).option("recursiveFileLookup", "true").text(base_dir)
+    return files.select(F.make_valid_utf8("value").alias("line"))
+
+
 def _unqualified(base: str) -> str:
     """``base`` without a scheme such as 'file:' or 'hdfs://host'."""
     if "://" in base:

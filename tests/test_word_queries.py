@@ -27,6 +27,8 @@ CASES = {
     "lexicon_coverage_by_file": sql.LEXICON_COVERAGE_BY_FILE,
     "top_words_per_file": sql.TOP_WORDS_PER_FILE,
     "word_bigrams": sql.WORD_BIGRAMS,
+    "word_concordance": sql.WORD_CONCORDANCE,
+    "speaker_profiles": sql.SPEAKER_PROFILES,
     "tf_idf_by_file": sql.TF_IDF_BY_FILE,
     "category_share_by_file": sql.CATEGORY_SHARE_BY_FILE,
 }
