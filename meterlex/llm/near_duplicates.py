@@ -138,6 +138,36 @@ def _leaders(state: DataFrame, wanted: int) -> DataFrame:
     )
 
 
+def _new_pairs(state: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
+    """Leaders with the members of their buckets in other groups, each pair once, u < v.
+
+    A member that led earlier has met the whole bucket by then and is left out. Sets whose
+    sizes alone rule out ``percent`` are not paired.
+    """
+    lists = leaders.groupBy("bucket").agg(F.collect_list(F.struct("u", "nu", "ru")).alias("leaders"))
+    fits = lambda x: (
+        (x["ru"] != F.col("root"))
+        & (~F.col("leads") | (x["u"] < F.col("doc_id")))
+        & (100 * F.least("n", x["nu"]) >= percent * F.greatest("n", x["nu"]))
+    )
+    met = (
+        state.where("not led")
+        .join(lists, "bucket")
+        .select("doc_id", "n", "root", F.filter("leaders", fits).alias("leaders"))
+        .where(F.size("leaders") > 0)
+        .groupBy("doc_id", "n", "root")
+        .agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
+        .select(
+            F.struct(F.col("doc_id").alias("u"), F.col("n").alias("nu"), F.col("root").alias("ru")).alias("member"),
+            F.explode("leaders").alias("leader"),
+        )
+    )
+    ends = met.select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b"))
+    return ends.select(
+        "a.*", F.col("b.u").alias("v"), F.col("b.nu").alias("nv"), F.col("b.ru").alias("rv")
+    ).distinct()
+
+
 def _grouped(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(doc_id, root) of the documents of the buckets (bucket, doc_id, n).
 
@@ -147,36 +177,25 @@ def _grouped(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     no bucket holds two documents of different groups that have not been compared.
     """
     state = members.select("*", F.col("doc_id").alias("root"), F.lit(False).alias("led"))
-    wanted = FIRST_LEADERS
+    wanted, compared = FIRST_LEADERS, None
     while True:
         leaders = cut_lineage(_leaders(state, wanted), "leaders")
         if leaders.isEmpty():
             return state.select("doc_id", "root").distinct()
-        lists = leaders.groupBy("bucket").agg(F.collect_list(F.struct("u", "nu", "ru")).alias("leaders"))
-        fits = lambda x: (x["ru"] != F.col("root")) & (
-            100 * F.least("n", x["nu"]) >= percent * F.greatest("n", x["nu"])
-        )
-        # A pair that shares many buckets is listed once.
-        pairs = (
-            state.join(lists, "bucket")
-            .select("doc_id", "n", "root", F.filter("leaders", fits).alias("leaders"))
-            .where(F.size("leaders") > 0)
-            .groupBy("doc_id", "n", "root")
-            .agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
-            .select(F.col("doc_id").alias("v"), F.col("n").alias("nv"), F.col("root").alias("rv"), F.inline("leaders"))
-        )
+        led = leaders.select("bucket", F.col("u").alias("doc_id"), F.lit(True).alias("leads"))
+        state = state.join(led, ["bucket", "doc_id"], "left").withColumn("leads", F.col("leads").isNotNull())
+        pairs = _new_pairs(state, leaders, percent)
+        if compared is not None:
+            pairs = pairs.join(compared, ["u", "v"], "left_anti")
         pairs = cut_lineage(pairs, "pairs")
+        done = pairs.select("u", "v")
+        compared = done if compared is None else compared.union(done)
         links = _similar(pairs, sets, percent).select(F.col("ru").alias("u"), F.col("rv").alias("v"))
         merged = connected_components(links).toDF("root", "new_root")
-        led = leaders.select("bucket", F.col("u").alias("doc_id"), F.lit(True).alias("leads"))
-        state = (
-            state.join(led, ["bucket", "doc_id"], "left")
-            .join(merged, "root", "left")
-            .select(
-                "bucket", "doc_id", "n",
-                F.coalesce("new_root", "root").alias("root"),
-                (F.col("led") | F.col("leads").isNotNull()).alias("led"),
-            )
+        state = state.join(merged, "root", "left").select(
+            "bucket", "doc_id", "n",
+            F.coalesce("new_root", "root").alias("root"),
+            (F.col("led") | F.col("leads")).alias("led"),
         )
         state = cut_lineage(state, "buckets")
         wanted *= 4
@@ -214,7 +233,8 @@ def near_duplicate_groups(
     )
     shared = spread.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = cut_lineage(spread.join(shared.select("bucket"), "bucket").distinct(), "buckets")
-    wanted = members.select("doc_id").distinct()
+    # Written, so that Spark knows how few they are before it decides how to join the texts.
+    wanted = cut_lineage(members.select("doc_id").distinct(), "compared")
     sets = map_blocks(
         texts.join(wanted, "doc_id", "left_semi"), _sets,
         f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles array<int>",
