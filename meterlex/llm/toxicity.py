@@ -29,9 +29,12 @@ WORDS = {
 }
 # Labelled texts to learn from, about; all of them if there are fewer.
 FIT_DOCUMENTS = 20_000
-# A learned insult is in this share of toxic texts at least, in eight of them, and so many
-# times more common there than in others.
-LEAST_SHARE, LEAST_TEXTS, LEAST_RATIO = 0.05, 8, 8.0
+# A learned insult is in so many toxic texts at least, and so many times more common there than
+# in others. No share of them is asked for: insults of one language may be rare among all texts.
+# The ratio is high because many rare words are looked at, some commoner there by chance.
+LEAST_TEXTS, LEAST_RATIO = 8, 100.0
+# Besides whole words, word beginnings of so many characters are learned, for inflected insults.
+BEGINNINGS = range(3, 9)
 
 CLAUSES = ("insult", "threat", "aimed insult", "aimed threat", "reported", "denied")
 _END = "end"
@@ -75,11 +78,26 @@ def word_hashes(words: str) -> np.ndarray:
     return TextBlock(pa.array([words]), LETTER_WORDS, fold_case=True).word_hashes()
 
 
+def beginning_hashes(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of beginnings, the words that are long enough and a hash of how they start.
+
+    The hashes differ from those of whole words, so that both can be in one list.
+    """
+    characters = np.append(np.flatnonzero((block.data & 0xC0) != 0x80), len(block.data))
+    first = np.searchsorted(characters, block.starts)
+    for size in BEGINNINGS:
+        ends = characters[np.minimum(first + size, len(characters) - 1)]
+        words = np.flatnonzero((first + size < len(characters)) & (ends <= block.ends))
+        yield words, ~block.span_hashes(block.starts[words], ends[words])
+
+
 def clause_counts(column: pa.Array, lexicon: dict[str, np.ndarray]) -> np.ndarray:
     """How many clauses of each kind every text has. A clause counts once for each kind."""
     block = TextBlock(column, LETTER_WORDS, fold_case=True)
     hashes, kinds = block.word_hashes(), list(lexicon)
     kind = np.full(len(hashes), -1)
+    for words, starts in beginning_hashes(block):
+        kind[words[np.isin(starts, lexicon["insult"])]] = kinds.index("insult")
     for k in range(len(kinds) - 1, -1, -1):
         kind[np.isin(hashes, lexicon[kinds[k]])] = k
     counts = np.zeros((block.n_docs, len(CLAUSES)))
@@ -128,18 +146,17 @@ def fit_grammar(labelled: DataFrame, text_column: str = "text", label_column: st
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         block = TextBlock(batch.column("text"), LETTER_WORDS, fold_case=True)
-        label = batch.column("label").to_numpy()
-        hashes, bounds = block.word_hashes(), block.first
-        sets = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-        of_label = lambda k: [s for s, y in zip(sets, label) if (y == 1) == k] or [hashes[:0]]
-        found = [np.unique(np.concatenate(of_label(k)), return_counts=True) for k in (True, False)]
-        zeros = [np.zeros(len(n), np.int64) for _, n in found]
+        toxic = batch.column("label").to_numpy() == 1
+        doc, parts = block.doc_of_word, [(np.arange(len(block.starts)), block.word_hashes()), *beginning_hashes(block)]
+        docs, hashes = np.concatenate([doc[at] for at, _ in parts]), np.concatenate([h for _, h in parts])
+        order = np.lexsort((docs, hashes))
+        docs, hashes = docs[order], hashes[order]
+        once = np.ones(len(docs), bool)  # a text counts once for each word
+        once[1:] = (docs[1:] != docs[:-1]) | (hashes[1:] != hashes[:-1])
+        words, which = np.unique(hashes[once], return_inverse=True)
+        n_toxic, n_texts = np.bincount(which[toxic[docs[once]]], minlength=len(words)), np.bincount(which, minlength=len(words))
         return pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate([w for w, _ in found]).view(np.int64)),
-                pa.array(np.concatenate([found[0][1], zeros[1]])),
-                pa.array(np.concatenate([zeros[0], found[1][1]])),
-            ],
+            [pa.array(words.view(np.int64)), pa.array(n_toxic), pa.array(n_texts - n_toxic)],
             ["word", "toxic", "clean"],
         )
 
@@ -147,8 +164,7 @@ def fit_grammar(labelled: DataFrame, text_column: str = "text", label_column: st
     words = map_blocks(rows, count, "word long, toxic long, clean long")
     words = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ratio = (F.col("toxic") / max(sizes["toxic"], 1)) / ((F.col("clean") + 0.5) / max(sizes["clean"], 1))
-    least = max(LEAST_TEXTS, LEAST_SHARE * sizes["toxic"])
-    learned = words.where((F.col("toxic") >= least) & (ratio >= LEAST_RATIO)).select("word").toArrow()
+    learned = words.where((F.col("toxic") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO)).select("word").toArrow()
     lexicon = {kind: word_hashes(text) for kind, text in WORDS.items()}
     lexicon["insult"] = np.union1d(lexicon["insult"], learned.column("word").to_numpy().view(np.uint64))
 

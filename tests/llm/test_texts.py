@@ -181,6 +181,21 @@ def test_models_on_unseen_texts(spark):
     assert all((scores[i] >= 0.5) == (i < 1000 and i % 6 == 0) for i in scores)
 
 
+def test_rare_inflected_insults_are_learned(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(2400):
+        words = ["you", *_prose(rng, 10)]
+        if i < 400:
+            words[1] = "idiot"
+        elif i < 420:  # invented insult, each time with another ending and in few of the toxic texts
+            words[1] = "grobnik" + "".join(rng.choice(list("aeiou"), 6))
+        rows.append((i, " ".join(words) + ".", int(i < 420)))
+    model = fit_grammar(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    asked = spark.createDataFrame([(1, "tareta you grobnikest sonkami."), (2, "tareta you sonkami.")], "doc_id long, text string")
+    assert {r.doc_id: r.score >= 0.5 for r in score_toxicity(asked, *model).collect()} == {1: True, 2: False}
+
+
 def test_quality_model(spark):
     votes = np.array([[1, 1, 1], [1, 1, -1], [-1, -1, 1], [-1, -1, -1]])
     good = label_model(votes, np.array([60, 20, 10, 30]))
