@@ -18,6 +18,10 @@ from meterlex.llm.source_mixing import mix_sources
 from meterlex.llm.token_files import read_token_files, write_token_files
 
 
+# Documents are near copies if their runs of five words overlap by so many percent.
+NEAR_PERCENT = 80
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that are not prose, and documents that are rejected."""
     kept = clean_lines(docs).where("kept").select(docs.columns)
@@ -26,7 +30,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies. Rows of equal id leave one row."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
+    kept = near_duplicate_groups(docs, percent=NEAR_PERCENT).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 

@@ -9,6 +9,9 @@ has been taken. Documents that agree on one band of slots are compared on their
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,8 +22,9 @@ from meterlex.llm.components import connected_components
 from meterlex.llm.words import TextBlock, map_blocks, mix
 
 SHINGLE_WORDS = 5
-# 21 bands of 6 slots: a pair at a similarity of 0.85 shares no band once in 20,000 times.
-BANDS, BAND_SLOTS = 21, 6
+# A sketch has so many slots at most, and a pair that is just similar enough shares no band of
+# them once in 20,000 times at most.
+SLOTS, MISSED = 126, 1 / 20_000
 # Documents of a bucket that are compared with its others at first; more in later turns.
 FIRST_LEADERS = 4
 
@@ -67,14 +71,24 @@ def _shingle_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets) if sets else shingles, np.array([len(s) for s in sets], np.int64)
 
 
-def _prints(batch: pa.RecordBatch) -> pa.RecordBatch:
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands, of how many slots each, find pairs that overlap by ``percent``.
+
+    The widest bands that fit are taken, as they bring the fewest other pairs together.
+    """
+    share = min(percent, 99) / 100
+    shapes = [(math.ceil(math.log(MISSED) / math.log1p(-(share**width))), width) for width in range(1, SLOTS + 1)]
+    return next((s for s in reversed(shapes) if s[0] * s[1] <= SLOTS), shapes[0])
+
+
+def _prints(batch: pa.RecordBatch, n_bands: int, width: int) -> pa.RecordBatch:
     members, sizes = _shingle_sets(batch)
-    n, slots = len(sizes), BANDS * BAND_SLOTS
+    n = len(sizes)
     owner = np.repeat(np.arange(n), sizes)
-    sketch = super_minhash(members, owner, n, slots)
-    bands = np.zeros((n, BANDS), np.uint64)
-    for k in range(BAND_SLOTS):
-        bands = mix(bands + sketch[:, k::BAND_SLOTS] + np.arange(BANDS, dtype=np.uint64))
+    sketch = super_minhash(members, owner, n, n_bands * width)
+    bands = np.zeros((n, n_bands), np.uint64)
+    for k in range(width):
+        bands = mix(bands + sketch[:, k::width] + np.arange(n_bands, dtype=np.uint64))
     sums = np.zeros((2, n), np.uint64)
     np.add.at(sums[0], owner, mix(members))
     np.add.at(sums[1], owner, mix(members ^ _LOW))
@@ -85,7 +99,7 @@ def _prints(batch: pa.RecordBatch) -> pa.RecordBatch:
             pa.array(sums[0].view(np.int64)),
             pa.array(sums[1].view(np.int64)),
             pa.ListArray.from_arrays(
-                np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), bands.ravel().view(np.int64)
+                np.arange(0, n * n_bands + 1, n_bands, dtype=np.int32), bands.ravel().view(np.int64)
             ),
         ],
         ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
@@ -213,9 +227,10 @@ def near_duplicate_groups(
     (true for that document). Rows without an id can join a group only as exact copies.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    n_bands, width = band_shape(percent)
     prints = cut_lineage(
         map_blocks(
-            texts, _prints,
+            texts, partial(_prints, n_bands=n_bands, width=width),
             f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_shingles long, "
             "set_a long, set_b long, bands array<long>",
         ),
