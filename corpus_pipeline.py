@@ -6,7 +6,7 @@ columns of the documents; the last writes the token files and lists what they ho
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlex.config import cut_lineage, new_output_dir
@@ -28,24 +28,43 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _content_key(*columns: str) -> Column:
+    """The same for rows that are equal in ``columns``, null or not, and for no others."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+
+
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies. Rows of equal id leave one row."""
-    kept = near_duplicate_groups(docs, percent=NEAR_PERCENT).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each group of near copies: the one with the smallest id.
+
+    Only texts are compared. Different texts all stay if they share an id or have none; a
+    document without an id is left out only for a near copy. Blank texts are copies of nothing.
+    """
+    # Written, so that every row keeps its number.
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicate_groups(rows, "_row", percent=NEAR_PERCENT).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "hash", "_row")
+    ids = rows.select("_row", "doc_id", F.xxhash64("text").alias("hash"))
+    kept = groups.join(ids, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark, whether or not they have an id."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = find_passages(build_index(docs), benchmark).where(words_hit(F.col("matches")) > 0)
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_key", _content_key("text"))
+    found = find_passages(build_index(keyed, "_key"), benchmark).where(words_hit(F.col("matches")) > 0)
+    return keyed.join(found.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source gives its share of words."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    copies = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    """Repeat or leave out documents so that each source gives its share of words.
+
+    Documents may lack an id or share one. Rows equal in id, source and text are repeated alike.
+    """
+    keyed = docs.withColumn("_key", _content_key("doc_id", "source", "text"))
+    copies = mix_sources(keyed, "_key").where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    copies = copies.select(F.col("doc_id").alias("_key"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return keyed.join(copies, "_key").select(docs.columns)
 
 
 def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from corpus_pipeline import near_dedup
+from corpus_pipeline import decontamination, near_dedup, source_mixing
 from meterlex.llm.near_duplicates import band_shape
+from meterlex.llm.source_mixing import mix_sources
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -21,6 +22,33 @@ def test_near_copies_from_80_percent_on_leave_one(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
 
 
+# Documents that have no id or share one.
+ODD_IDS = [(None, _text("a"), "s"), (None, _text("b"), "s"), (7, _text("c"), "s"), (7, _text("d"), "s")]
+
+
+def test_near_dedup_keeps_texts_whatever_their_ids(spark):
+    copies = [(None, _text("c"), "s"), (9, _text("a"), "s"), (7, _text("d"), "s")]
+    kept = near_dedup(spark, spark.createDataFrame(ODD_IDS + copies, COLUMNS), "")
+    left = [(9, _text("a"), "s"), *ODD_IDS[1:]]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(left, key=str)
+
+
+def test_decontamination_goes_by_the_text(spark, scratch_dir):
+    benchmark = [("x", " ".join(_text("b").split()[:20])), ("y", " ".join(_text("d").split()[:20]))]
+    spark.createDataFrame(benchmark, "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    clean = decontamination(spark, spark.createDataFrame(ODD_IDS, COLUMNS), scratch_dir)
+    assert sorted(r.text for r in clean.collect()) == [_text("a"), _text("c")]
+
+
+def test_mixing_keeps_texts_whatever_their_ids(spark):
+    mixed = source_mixing(spark, spark.createDataFrame(ODD_IDS, COLUMNS), "")
+    numbered = spark.createDataFrame([(k, *row[1:]) for k, row in enumerate(ODD_IDS)], COLUMNS)
+    copies = sum(r.copies for r in mix_sources(numbered).collect())
+    assert copies >= len(ODD_IDS)
+    found = [r.text for r in mixed.collect()]
+    assert len(found) == copies and set(found) == {row[1] for row in ODD_IDS}
+
+
 @pytest.mark.parametrize("percent", [5, 50, 80, 85, 99, 100])
 def test_bands_miss_few_pairs(percent):
     bands, width = band_shape(percent)
