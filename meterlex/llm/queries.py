@@ -14,6 +14,8 @@ from meterlex.llm.language_id import fit_filters, fold, predict_language
 from meterlex.llm.line_cleaning import clean_lines
 from meterlex.llm.near_duplicates import near_duplicate_groups
 from meterlex.llm.page_text import extract_text
+from meterlex.llm.periodic_runs import collapse_runs
+from meterlex.llm.phrases import collocations
 from meterlex.llm.quality_model import fit_quality, score_quality
 from meterlex.llm.secret_scan import KINDS, find_secrets, span_list
 from meterlex.llm.source_mixing import mix_sources
@@ -111,3 +113,27 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group near copies among all documents and mark the one to keep of each group."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """For documents (doc_id, text): the run of most periods, and digests of all runs and the rest."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    run = lambda r: F.struct((r["length"] / r["period"]).alias("periods"), (-r["start"]).alias("first"), (-r["period"]).alias("shorter"), r["length"].alias("length"))
+    line = lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))
+    top = F.array_max(F.transform("runs", run))
+    length, period = F.col("top")["length"], -F.col("top")["shorter"]
+    return found.withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("top")["first"]).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"),
+    )
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return collocations(_table(spark, data_dir, "documents"))
