@@ -21,16 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlex.config import cut_lineage
+from meterlex.llm.hash_filter import hash_filter, passes
 from meterlex.llm.words import BLOCK_BYTES, TextBlock, map_blocks, mix, text_blocks
 
 # Bytes that end a piece of text, which no phrase crosses, and those between its words.
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 WORD_BYTES = ~BREAKS & ~np.isin(np.arange(256), list(b" \t"))
 
-# A filter has so many bits, 16 MB, whatever the size of the corpus.
-FILTER_BITS = 1 << 27
-_CHUNK = 1 << 15  # bits of one value of Spark's bitmap functions
-
 # For each of the two fingerprints: its base and the start of its byte codes.
 _HASHES = ((0x9E3779B97F4A7C15, 11), (0xC2B2AE3D27D4EB4F, 12))
 _GRAM = "fp long, check long"
@@ -84,8 +81,7 @@ def _count_block(batch: pa.RecordBatch, size: int, parts: np.ndarray | None) ->
     if parts is not None:
         begin, part, _ = block.phrases(size - 1)
         frequent = np.zeros(len(block.starts) + 1, bool)
-        slot = part % np.uint64(FILTER_BITS)
-        frequent[begin] = (parts[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
+        frequent[begin] = passes(parts, part)
         both = frequent[at] & frequent[at + 1]
         at, fp, check = at[both], fp[both], check[both]
     doc = block.doc_of_word[at]
@@ -108,18 +104,6 @@ def _counts(texts: DataFrame, size: int, parts: np.ndarray | None, least: int) -
     return cut_lineage(counts.where(F.col("n") >= least), "phrases").withColumn("size", F.lit(size))
 
 
-def _filter(frequent: DataFrame) -> np.ndarray:
-    """A bit for each remainder that the fingerprints of ``frequent`` leave, as bytes."""
-    slot = F.col("fp").bitwiseAND(FILTER_BITS - 1)
-    chunks = frequent.groupBy(F.floor(slot / _CHUNK).alias("chunk")).agg(
-        F.bitmap_construct_agg(slot % _CHUNK).alias("bits")
-    )
-    bits = np.zeros((FILTER_BITS // _CHUNK, _CHUNK // 8), np.uint8)
-    for row in chunks.toLocalIterator():
-        bits[row.chunk] = np.frombuffer(row.bits, np.uint8)
-    return bits.ravel()
-
-
 def _read(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[pa.RecordBatch]:
     """The words of the phrases wanted from each text."""
     for batch in text_blocks(batches):
@@ -203,7 +187,7 @@ def collocations(
     totals = levels[0].groupBy("lang").agg(F.sum("n").alias("total"))
     levels[0] = levels[0].where(F.col("n") >= least)
     for size in range(2, max_words + 1):
-        levels.append(_counts(texts, size, _filter(levels[-1]), least))
+        levels.append(_counts(texts, size, hash_filter(levels[-1], "fp"), least))
     frequent = levels[0]
     for level in levels[1:]:
         frequent = frequent.union(level)

@@ -17,6 +17,7 @@ from meterlex.llm.page_text import extract_text
 from meterlex.llm.periodic_runs import collapse_runs
 from meterlex.llm.phrases import collocations
 from meterlex.llm.quality_model import fit_quality, score_quality
+from meterlex.llm.repeated_passages import remove_repeats
 from meterlex.llm.secret_scan import KINDS, find_secrets, span_list
 from meterlex.llm.source_mixing import mix_sources
 from meterlex.llm.token_files import read_token_files, write_token_files
@@ -137,3 +138,9 @@ def run_report(docs: DataFrame) -> DataFrame:
 def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words attract each other most."""
     return collocations(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages that stand in several places of all documents; digests of what is left."""
+    found = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
