@@ -23,12 +23,40 @@ def surcharged(amount: Column, rate: float) -> Column:
     return F.round(exact, 2).cast("double")
 
 
+# Amounts of this size and more are added up as they are.
+_HUGE = 1e9
+# Places after the point that exact sums keep.
+_PLACES = 8
+
+
 def exact_sum(values: Column) -> Column:
-    """The sum of ``values``, to eight places, as a double.
+    """The sum of ``values`` as the decimal numbers they are written as, as a double.
+
+    Whole numbers and eight places after the point are added up as integers, which gives the
+    same whatever the order of the rows, so equal totals are equal. Amounts of a billion and
+    more are added as doubles. NULL if there is no value.
+    """
+    small = F.abs(values) < _HUGE
+    whole = F.floor(values)
+    part = F.rint((values - whole) * 10**_PLACES).cast("long")
+    wide = lambda total: total.cast(DecimalType(20, 0))
+    exact = (wide(F.sum(F.when(small, whole))) + wide(F.sum(F.when(small, part))) * F.lit(Decimal(1).scaleb(-_PLACES))).cast("double")
+    huge = F.sum(F.when(~small, values))
+    return F.coalesce(exact + huge, exact, huge)
+
+
+def by_exact_ratio(numerator: Column, denominator: Column) -> list[Column]:
+    """Sort keys that put the largest numerator / denominator first and NULL last.
 
-    Decimals add up to the same whatever the order of the rows, so equal totals are equal.
+    The decimal numbers that the two are written as are divided by long division to 22 places,
+    so equal ratios are equal, whatever numbers they come from.
     """
-    return F.sum(values.try_cast(DecimalType(20, 8))).cast("double")
+    scaled = lambda x: (x.try_cast(DecimalType(27, _PLACES)) * F.lit(Decimal(10**_PLACES))).cast(DecimalType(27, 0))
+    divisor, rest, keys = F.nullif(scaled(denominator), F.lit(0)), scaled(numerator), []
+    for _ in range(3):
+        keys.append(F.floor((rest - rest % divisor) / divisor))
+        rest = ((rest % divisor) * F.lit(Decimal(10**11))).cast(DecimalType(38, 0))
+    return [k.desc_nulls_last() for k in keys]
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlex.config import cut_lineage
-from meterlex.functions.money import exact_sum, ratio
+from meterlex.functions.money import by_exact_ratio, exact_sum, ratio
 
 
 def is_moving() -> Column:
@@ -134,21 +134,14 @@ def vendor_vs_overall(earnings: DataFrame) -> DataFrame:
     )
 
 
-def above_average_vendors(earnings: DataFrame) -> DataFrame:
-    """Vendors whose mean ratio is strictly above the overall mean (unrounded values).
+# Means that differ by less, relative to their size, are equal: that much is rounding.
+_SAME_MEAN = 1e-12
 
-    The means are compared without dividing: a vendor's sum times the number of all cells,
-    against the sum of all cells times the vendor's. In decimals, equal means stay equal.
-    """
-    cells = earnings.select("vendor_id", F.col("gain_per_mile").try_cast("decimal(24,10)").alias("r"))
-    above = earnings.sparkSession.sql(
-        "SELECT vendor_id FROM {cells} GROUP BY vendor_id "
-        "HAVING sum(r) * CAST((SELECT count(r) FROM {cells}) AS DECIMAL(9, 0)) "
-        "> (SELECT sum(r) FROM {cells}) * CAST(count(r) AS DECIMAL(9, 0))",
-        cells=cells,
-    ).withColumnRenamed("vendor_id", "_v")
-    means = vendor_vs_overall(earnings)
-    return means.join(above, means["vendor_id"].eqNullSafe(above["_v"]), "left_semi")
+
+def above_average_vendors(earnings: DataFrame) -> DataFrame:
+    """Vendors whose mean ratio is strictly above the overall mean (unrounded values)."""
+    lead = F.col("vendor_avg") - F.col("overall_avg")
+    return vendor_vs_overall(earnings).where(lead > _SAME_MEAN * F.abs("overall_avg"))
 
 
 def trips_of_vendors(trips: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -215,7 +208,7 @@ def vendor_totals(summary: DataFrame) -> DataFrame:
 
 
 def _by_ratio() -> list[Column]:
-    return [F.col("gain_per_mile").desc_nulls_last(), F.col("vendor_id").asc_nulls_first()]
+    return [*by_exact_ratio(F.col("gains"), F.col("distance")), F.col("vendor_id").asc_nulls_first()]
 
 
 def _by_distance() -> list[Column]:
@@ -288,15 +281,15 @@ def surcharge_impact(clean: DataFrame, rate: float = 0.02, card_code: int = 1) -
         clean.withColumn("_after", after)
         .groupBy("vendor_id", "month")
         .agg(
-            F.sum(amount).alias("gains"),
-            F.sum("_after").alias("surcharged_gains"),
+            exact_sum(amount).alias("gains"),
+            exact_sum(F.col("_after")).alias("surcharged_gains"),
             F.count_if(F.coalesce(F.col("payment_type") == card_code, F.lit(False))).alias(
                 "card_trips"
             ),
             F.count_if(moving).alias("moving_trips"),
-            F.sum(F.when(moving, amount)).alias("_mg_before"),
-            F.sum(F.when(moving, F.col("_after"))).alias("_mg_after"),
-            F.sum(F.when(moving, F.col("trip_distance"))).alias("_md"),
+            exact_sum(F.when(moving, amount)).alias("_mg_before"),
+            exact_sum(F.when(moving, F.col("_after"))).alias("_mg_after"),
+            exact_sum(F.when(moving, F.col("trip_distance"))).alias("_md"),
         )
     )
 

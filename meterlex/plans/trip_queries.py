@@ -187,16 +187,7 @@ def trip_reports_from_labelled_files(
 
 def trip_reports_printed_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cleaned reports with each row's place as printed; null where none is set."""
-    reports = trip_reports_cleaned(spark, data_dir)
-    vendor, month = F.asc_nulls_first("vendor_id"), F.asc_nulls_last("month")
-    # Equal ratios can differ in their last bit after the division.
-    highest = F.round("value", 9).desc_nulls_last()
-    orders = {"earnings": (vendor, month), "rank_year": (highest, vendor), "rank_month": (month, highest, vendor)}
-    place = F.lit(None).cast("int")
-    for report, order in orders.items():
-        by = Window.partitionBy("report").orderBy(*order)
-        place = F.when(F.col("report") == report, F.row_number().over(by)).otherwise(place)
-    return reports.select("report", place.alias("position"), "vendor_id", "month", "value")
+    return run_trip_reports(_clean(spark, data_dir), new_output_dir(spark, "reports_printed"), positions=True)
 
 
 def trip_reports_cleaned_surcharge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,11 @@ def five_reports(summary: DataFrame) -> dict[str, DataFrame]:
 
 
 def stack_reports(reports: dict[str, DataFrame], month_type: str) -> DataFrame:
-    """Stack reports as (report, vendor_id, month, value); month is NULL at vendor grain."""
+    """Stack reports as (report, position, vendor_id, month, value).
+
+    month is NULL at vendor grain. position is the row's place in its report as printed, NULL
+    in reports without a set order.
+    """
     value_of = {
         "earnings": "gain_per_mile",
         "canceled": "canceled_trips",
@@ -52,10 +56,11 @@ def stack_reports(reports: dict[str, DataFrame], month_type: str) -> DataFrame:
     parts = []
     for name in REPORT_NAMES:
         df = reports[name]
-        month = F.col("month") if "month" in df.columns else F.lit(None)
+        month, position = (F.col(c) if c in df.columns else F.lit(None) for c in ("month", "position"))
         parts.append(
             df.select(
                 F.lit(name).alias("report"),
+                position.cast("int").alias("position"),
                 F.col("vendor_id").cast("bigint").alias("vendor_id"),
                 month.cast(month_type).alias("month"),
                 F.col(value_of[name]).cast("double").alias("value"),
@@ -64,9 +69,10 @@ def stack_reports(reports: dict[str, DataFrame], month_type: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def run_trip_reports(trips: DataFrame, out_dir: str) -> DataFrame:
+def run_trip_reports(trips: DataFrame, out_dir: str, positions: bool = False) -> DataFrame:
     """Aggregate ``trips`` once, write the summary and the five reports under
-    ``out_dir``, and return the stacked reports read back from the written tables."""
+    ``out_dir``, and return the stacked reports read back from the written tables,
+    with the rows' printed ``positions`` if asked for."""
     spark = trips.sparkSession
     month_type = dict(trips.dtypes)["month"]
     ts.vendor_month_summary(trips).write.mode("overwrite").parquet(f"{out_dir}/summary")
@@ -74,7 +80,8 @@ def run_trip_reports(trips: DataFrame, out_dir: str) -> DataFrame:
     for name, df in five_reports(summary).items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     written = {name: spark.read.parquet(f"{out_dir}/{name}") for name in REPORT_NAMES}
-    return stack_reports(written, month_type)
+    stacked = stack_reports(written, month_type)
+    return stacked if positions else stacked.drop("position")
 
 
 def run_trip_reports_with_surcharge(
@@ -106,7 +113,7 @@ def run_trip_reports_with_surcharge(
         for name, df in five_reports(view).items():
             df.write.mode("overwrite").parquet(f"{out_dir}/{scenario}/{name}")
         written = {n: spark.read.parquet(f"{out_dir}/{scenario}/{n}") for n in REPORT_NAMES}
-        results.append(stack_reports(written, month_type))
+        results.append(stack_reports(written, month_type).drop("position"))
     return results[0], results[1]
 
 
