@@ -48,3 +48,29 @@ def approx_distinct_routes_per_vendor(raw: DataFrame, rsd: float = 0.01) -> Data
         .cast("double")
         .alias("distinct_routes"),
     )
+
+
+# Size of the stored sketches: a rank is off by about a third of a percent of the trips.
+SKETCH_SIZE = 1000
+
+
+def daily_durations(clean: DataFrame) -> DataFrame:
+    """(day, n, durations): the trips of every pickup date and a sketch of their minutes."""
+    timed = clean.where(F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull())
+    minutes = duration_minutes(F.col("pickup_ts"), F.col("dropoff_ts"))
+    return timed.groupBy(F.to_date("pickup_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double(minutes, F.lit(SKETCH_SIZE)).alias("durations")
+    )
+
+
+def durations_of_ranges(daily: DataFrame, ranges: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:
+    """(first_day, last_day, n, p50, p90, p99) of every range of days in ``ranges`` with a trip.
+
+    Reads only the :func:`daily_durations` table, whose sketches are merged for each range.
+    """
+    days = ranges.select("first_day", "last_day", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    merged = days.join(daily, "day").groupBy("first_day", "last_day").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("durations", F.lit(SKETCH_SIZE)).alias("durations")
+    )
+    quantile = lambda q: F.kll_sketch_get_quantile_double("durations", F.lit(float(q))).alias(f"p{round(q * 100)}")
+    return merged.select("first_day", "last_day", "n", *map(quantile, qs))

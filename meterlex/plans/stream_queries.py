@@ -20,6 +20,7 @@ from meterlex.plans.maintenance import (
 )
 from meterlex.sources.lexical import load_dictionary
 from meterlex.sources.trips import load_trips
+from meterlex.streaming import silence
 from meterlex.streaming import trips as st
 from meterlex.streaming import words as sw
 
@@ -73,6 +74,13 @@ def streaming_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def streaming_vendor_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times of more than a day in 2023 in which a vendor sent no trip."""
+    out, cp = _dirs(spark, "stream_silence")
+    silence.stream_vendor_silence(spark, f"{data_dir}/{TRIP_FILES}", out, cp, 2023)
+    return silence.read_vendor_silence(spark, out)
+
+
 def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = _dirs(spark, "stream_words")
     dictionary = load_dictionary(spark, data_dir)

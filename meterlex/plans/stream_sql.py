@@ -37,3 +37,9 @@ SELECT vendor_id, month, count(*) AS trips, sum(total_amount) AS gains, sum(trip
                         AND pu_location_id = do_location_id) AS canceled_trips
 FROM clean GROUP BY vendor_id, month"""
 )
+
+STREAMING_VENDOR_SILENCE = """
+WITH sent AS (SELECT DISTINCT vendor_id, pickup_ts FROM taxi_trips WHERE vendor_id IS NOT NULL AND year(pickup_ts) = 2023),
+gaps AS (SELECT vendor_id, pickup_ts AS last_ts, pickup_ts + INTERVAL 24 HOUR AS alert_ts,
+                lead(pickup_ts) OVER (PARTITION BY vendor_id ORDER BY pickup_ts) AS next_ts FROM sent)
+SELECT * FROM gaps WHERE coalesce(next_ts, (SELECT max(pickup_ts) FROM sent)) > alert_ts"""

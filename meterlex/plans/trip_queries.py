@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlex.config import cut_lineage, new_output_dir
-from meterlex.operators import cleaning, fleet
+from meterlex.operators import approx, cleaning, dispatch, fleet
 from meterlex.operators import trip_profiles as tp
 from meterlex.operators import trip_summary as ts
 from meterlex.plans.trip_reports import (
@@ -19,6 +19,7 @@ from meterlex.plans.trip_reports import (
     run_trip_reports,
     run_trip_reports_with_surcharge,
 )
+from meterlex.sources.filtered_table import read_with_file, write_for_filters
 from meterlex.sources.trips import (
     LABELLED_TRIP_SCHEMA,
     REPORT_COLUMNS,
@@ -406,3 +407,36 @@ def amount_consistency_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_trips_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return tp.airport_trips_monthly(_clean(spark, data_dir), load_zones(spark, data_dir))
+
+
+# --- dispatch and stored summaries ---------------------------------------------------------------
+
+
+def next_fare_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By zone and hour: how soon the next fare starts where a taxi has dropped its passengers."""
+    return dispatch.next_fare_wait(_clean(spark, data_dir))
+
+
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected travel time between any two zones, also where no trip went directly."""
+    return dispatch.zone_travel_times(_clean(spark, data_dir))
+
+
+def month_ranges(spark: SparkSession, year: int) -> DataFrame:
+    """(first_day, last_day) of every run of whole months within ``year``."""
+    months = spark.range(1, 13).select(F.make_date(F.lit(year), F.col("id").cast("int"), F.lit(1)).alias("first_day"))
+    lasts = F.transform(F.sequence("first_day", F.lit(f"{year}-12-01").cast("date"), F.expr("INTERVAL 1 MONTH")), F.last_day)
+    return months.select("first_day", F.explode(lasts).alias("last_day"))
+
+
+def trip_durations_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long trips last in every run of months of 2023, from a stored summary by day."""
+    daily = cut_lineage(approx.daily_durations(_clean(spark, data_dir)), "daily_durations")
+    return approx.durations_of_ranges(daily, month_ranges(spark, 2023))
+
+
+def trip_table_for_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned trips so that filters by zone or day open few files; returns the table."""
+    out = new_output_dir(spark, "trips_for_filters")
+    write_for_filters(_clean(spark, data_dir), out)
+    return read_with_file(spark, out)

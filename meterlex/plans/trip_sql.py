@@ -545,3 +545,18 @@ SELECT month, CASE WHEN pa AND qa THEN 'both' WHEN pa THEN 'from_airport' ELSE '
        sum(total_amount) / NULLIF(sum(trip_distance), 0) AS gain_per_mile
 FROM tagged WHERE pa OR qa GROUP BY ALL"""
 )
+
+NEXT_FARE_WAIT = (
+    CLEAN
+    + """,
+rides AS (SELECT * FROM clean WHERE pickup_ts < dropoff_ts),
+pickups AS (SELECT DISTINCT pu_location_id AS zone, pickup_ts AS next_ts FROM rides),
+waits AS (
+  SELECT do_location_id AS location_id, CAST(hour(dropoff_ts) AS INTEGER) AS hour,
+         date_diff('second', dropoff_ts, next_ts) / 60.0 AS wait
+  FROM rides ASOF LEFT JOIN pickups ON do_location_id = zone AND dropoff_ts <= next_ts
+)
+SELECT location_id, hour, count(*) AS dropoffs, count(*) FILTER (wait <= 60) AS fares,
+       avg(wait) FILTER (wait <= 60) AS avg_wait_min
+FROM waits GROUP BY location_id, hour"""
+)

@@ -16,6 +16,7 @@ from meterlex.operators import lexicon as lx
 from meterlex.operators import text_reports as tr
 from meterlex.operators import tokens as tk
 from meterlex.operators import words as wd
+from meterlex.operators.word_context import categories_in_context
 from meterlex.sources.lexical import (
     Dictionary,
     dictionary_checks as dictionary_checks_of,
@@ -229,3 +230,8 @@ def dictionary_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_empty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept tokens without the empty token (tabs and symbols stay)."""
     return tk.drop_empty_tokens(_kept(spark, data_dir))
+
+
+def word_categories_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each word is used as noun, verb, adjective or adverb, judged by its neighbours."""
+    return categories_in_context(load_lines(spark, data_dir), _dictionary(spark, data_dir))

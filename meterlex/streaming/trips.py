@@ -48,7 +48,7 @@ def trip_stream(
     return with_file_month(reader.parquet(source))
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run_query(writer, available_now: bool) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
@@ -71,14 +71,19 @@ def publish_changes(updates: DataFrame, out_dir: str, checkpoint: str, available
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
-def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The newest published row of every key: the running aggregate as of the last batch.
+def current_rows(
+    spark: SparkSession, out_dir: str, keys: list[str], batch_id: int | None = None
+) -> DataFrame:
+    """The newest published row of every key: the running aggregate as of the last batch,
+    or as of batch ``batch_id``.
 
     NULL key values form their own keys."""
     changes = spark.read.parquet(out_dir)
+    if batch_id is not None:
+        changes = changes.where(F.col("batch_id") <= batch_id)
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
     newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return (
@@ -105,7 +110,7 @@ def stream_clean_trips(
         .option("checkpointLocation", checkpoint)
         .partitionBy("month")
     )
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def vendor_month_earnings_updates(raw: DataFrame) -> DataFrame:
@@ -189,7 +194,7 @@ def stream_trip_quarantine(
         batch.write.mode("overwrite").partitionBy("table").parquet(f"{out_dir}/batch_id={batch_id}")
 
     writer = checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def read_trip_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -214,4 +219,4 @@ def stream_dedupe_trips(
         .option("path", table_dir)
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
