@@ -118,3 +118,22 @@ def test_last_line_without_newline_and_empty_file(spark, scratch_dir):
     open(os.path.join(base, "empty.txt"), "w").close()
     got = sorted((r["file_name"], r["line_no"], r["line"]) for r in read_text_files(spark, base).collect())
     assert got == [("tail.txt", 1, "first"), ("tail.txt", 2, "last without newline")]
+
+
+def test_reports_of_labelled_files_equal_those_of_the_table(spark, sf0001, scratch_dir):
+    """Files under other names, in another order and with other column names, labelled by hand."""
+    from meterlex.plans import trip_queries as tq
+    from meterlex.sources.trips import FILE_COLUMN_NAMES, load_trips
+
+    names = {new: old for old, new in FILE_COLUMN_NAMES.items()}
+    trips = load_trips(spark, sf0001).cache()
+    files = []
+    for month in (7, 12, 1, 2, 3, 11, 4, 10, 5, 6, 8, 9):
+        path = f"{scratch_dir}/delivery_{(month * 5) % 13}"
+        one = trips.where(trips["month"] == month).drop("month", "source_file")
+        one.select(*reversed(one.columns)).withColumnsRenamed(names).write.parquet(path)
+        files.append((path, month))
+    found = tq.trip_reports_from_labelled_files(spark, files).cache()
+    rows = lambda df: {(r.report, r.vendor_id, r.month): None if r.value is None else round(r.value, 9) for r in df.collect()}
+    assert rows(found.where("scenario = 'base'").drop("scenario")) == rows(tq.trip_reports_cleaned(spark, sf0001))
+    assert rows(found.where("scenario = 'surcharge'").drop("scenario")) == rows(tq.trip_reports_cleaned_surcharge(spark, sf0001))

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from meterlex.plans import stream_sql, trip_sql, word_sql
+from meterlex.plans import stream_queries, stream_sql, trip_sql, word_sql
 from meterlex.sources.lexical import load_dictionary
 from meterlex.streaming import trips as st
 from meterlex.streaming import words as sw
@@ -141,3 +141,35 @@ def test_incremental_load_takes_each_file_once(spark, scratch_dir):
         (3, "taxi_2023-03.parquet"): (4, 40.0),
     }
     assert spark.read.parquet(table).where("vendor_id = 1").count() == 9
+
+
+def test_late_trips_withdraw_alerts_for_silent_vendors(spark, sf0001, scratch_dir):
+    import datetime as dt
+
+    from meterlex.sources.trips import RAW_TRIP_SCHEMA
+    from meterlex.streaming.silence import read_alert_changes, read_vendor_silence, stream_vendor_silence
+
+    # Made-up pickups of two vendors: (vendor, day of March, hour), one row twice, one of another year.
+    deliveries = [
+        [(1, 1, 0), (1, 1, 0), (1, 5, 0), (2, 1, 0), (2, 2, 0), (None, 9, 0)],
+        [(1, 3, 0), (2, 4, 12), (1, 5, 2)],
+        [(1, 2, 0), (1, 4, 0)],
+    ]
+    moment = lambda day, hour: dt.datetime(2023, 3, day, hour)
+    landing, out, checkpoint = (f"{scratch_dir}/{k}" for k in ("landing", "out", "checkpoint"))
+    expected_alerts = [{(1, 1), (2, 2)}, {(1, 1), (1, 3), (2, 2)}, {(2, 2)}]
+    for rows, alerts in zip(deliveries, expected_alerts):
+        trips = [{"vendor_id": v, "pickup_ts": moment(d, h)} for v, d, h in rows] + [{"vendor_id": 1, "pickup_ts": dt.datetime(2041, 1, 1)}]
+        spark.createDataFrame(trips, RAW_TRIP_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        # Each delivery is a run of its own, which goes on from the saved state.
+        stream_vendor_silence(spark, landing, out, checkpoint, 2023)
+        assert {(r.vendor_id, r.last_ts.day) for r in read_vendor_silence(spark, out).collect()} == alerts
+    rows = {r.vendor_id: r for r in read_vendor_silence(spark, out).collect()}
+    assert (rows[2].alert_ts, rows[2].next_ts) == (moment(3, 0), moment(4, 12))
+    changes = [(r.batch_id, r.change, r.vendor_id, r.last_ts.day) for r in read_alert_changes(spark, out).collect()]
+    batches = sorted({c[0] for c in changes})
+    assert (batches[0], "raised", 1, 1) in changes and (batches[-1], "withdrawn", 1, 1) in changes
+
+
+def test_vendor_silences_of_all_trips(spark, sf001):
+    assert_same_bag(stream_queries.streaming_vendor_silence(spark, sf001), sf001, stream_sql.STREAMING_VENDOR_SILENCE)
