@@ -21,7 +21,7 @@ from meterlex.llm.repeated_passages import remove_repeats
 from meterlex.llm.secret_scan import KINDS, find_secrets, span_list
 from meterlex.llm.source_mixing import mix_sources
 from meterlex.llm.token_files import read_token_files, write_token_files
-from meterlex.llm.toxicity import fit_grammar, score_toxicity
+from meterlex.llm.toxicity import fit_grammar, labelled_texts, score_toxicity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -83,7 +83,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
     held_out = fold("doc_id", 5) == 0
-    lexicon, weights = fit_grammar(docs.join(labels, "doc_id").where(~held_out))
+    lexicon, weights = fit_grammar(labelled_texts(docs, labels.where(~held_out)))
     scores = score_toxicity(docs, lexicon, weights)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

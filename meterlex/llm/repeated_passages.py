@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meterlex.config import cut_lineage
 from meterlex.llm.hash_filter import hash_filter, passes
-from meterlex.llm.words import TextBlock, map_blocks, text_blocks
+from meterlex.llm.words import ByteBlock, map_blocks, text_blocks
 
 WINDOW, ANCHOR = 200, 66
 BEFORE = WINDOW - ANCHOR  # an anchor is at most so far from its window's start
@@ -33,7 +33,7 @@ _NONE = np.uint8(255)  # stands in no UTF-8 text
 _SEGMENT = "anchor long, segment long"
 
 
-class Segments(TextBlock):
+class Segments(ByteBlock):
     """The segments of a block: their document, first and last byte, anchor and hashes."""
 
     def __init__(self, texts: pa.Array):
@@ -134,7 +134,7 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The parts of each segment that also stand in another one around the same anchor."""
     for batch in _sorted_groups(batches):
-        texts = TextBlock(batch.column("bytes"))
+        texts = ByteBlock(batch.column("bytes"))
         size = np.diff(texts.offsets)
         first = BEFORE - batch.column("at").to_numpy()
         row = np.repeat(np.arange(batch.num_rows), size)
@@ -152,7 +152,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(batch: pa.RecordBatch) -> pa.RecordBatch:
-    texts = TextBlock(batch.column("bytes"))
+    texts = ByteBlock(batch.column("bytes"))
     window, row = texts.gram_hashes(WINDOW)
     at = np.concatenate([np.arange(n) for n in np.bincount(row, minlength=batch.num_rows)])
     keys = [batch.column(c).take(pa.array(row)) for c in ("anchor", "segment")]
@@ -161,7 +161,7 @@ def _windows(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Texts without their spans, with the number of removed bytes and of runs of them."""
-    block, spans = TextBlock(batch.column("text")), batch.column("spans")
+    block, spans = ByteBlock(batch.column("text")), batch.column("spans")
     listed, doc = spans.flatten(), np.repeat(np.arange(len(spans)), np.diff(spans.offsets.to_numpy()))
     depth = np.zeros(len(block.data) + 1, np.int64)
     for name, step in (("from", 1), ("to", -1)):

@@ -71,7 +71,7 @@ def balanced_rates(cells: DataFrame, targets: DataFrame, cap: int = CAP) -> Data
     tilt; all are improved at once, and a Newton step that leaves the interval known to hold
     the solution is replaced by its middle.
     """
-    share = F.col("target") / F.col("source_size")
+    share = F.try_divide("target", "source_size")  # a source may have no words
     cells = cells.where("size > 0").withColumn("class", F.floor(F.log2("size")).cast("int"))
     fraction = F.col("share") / cap
     tilts = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlex.llm.words import TextBlock, byte_view, text_blocks
+from meterlex.llm.words import ByteBlock, text_blocks
 
 SEGMENT_BYTES = 4 << 20
 BLOCK_IDS = 1 << 15
 LANES = 64
 SCALE_BITS = 18
 # Words whose ids a process remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 2_000_000
+# The words met last are found without a search, in a table with a place for each of so many hashes.
+_PLACES = 1 << 18
 
 _LOWEST = np.uint64(1 << 31)
 _SCALE, _WORD = np.uint64(SCALE_BITS), np.uint64(32)
@@ -149,6 +151,9 @@ class WordEncoder:
     def forget(self) -> None:
         self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
         self.begin, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # No hash has the place that its neighbour's number leaves, so these are empty.
+        self.recent = np.arange(_PLACES, dtype=np.uint64) ^ np.uint64(1)
+        self.recent_ids = np.zeros((2, _PLACES), np.int64)
 
     def _tokenize(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Remember the ids of new pieces: where each one's begin, and how many it has.
@@ -175,7 +180,8 @@ class WordEncoder:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts of ``column``, and how many each text has; null is empty."""
-        data, offsets = byte_view(column)
+        block = ByteBlock(column)
+        data, offsets = block.data, block.offsets
         space = np.flatnonzero(data[1:-1] == 0x20) + 1
         sure = lambda byte: (byte > 0x20) & (byte < 0x80)
         space = space[sure(data[space + 1]) | sure(data[space - 1])]
@@ -183,27 +189,40 @@ class WordEncoder:
         is_cut[space] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         starts, ends = cuts[:-1], cuts[1:]
-        hashes, index, piece = np.unique(
-            TextBlock(column).span_hashes(starts, ends), return_index=True, return_inverse=True
-        )
-        if len(self.known) + len(hashes) > REMEMBERED_WORDS:
+        hashes = block.span_hashes(starts, ends)
+        place = (hashes % np.uint64(_PLACES)).astype(np.int64)
+        other = np.flatnonzero(self.recent[place] != hashes)
+        words, index, piece = np.unique(hashes[other], return_index=True, return_inverse=True)
+        if len(self.known) and len(self.known) + len(words) > REMEMBERED_WORDS:
             self.forget()
-        at = np.searchsorted(self.known, hashes)
-        new = np.ones(len(hashes), bool)
+            return self.encode(column)
+        begin, length = self.recent_ids[:, place]
+        begin[other], length[other] = self._look_up(words, lambda new: self._texts(data, starts, ends, other[index[new]]))[:, piece]
+        upto = np.concatenate([[0], np.cumsum(length)])
+        ids = self.ids[np.arange(upto[-1]) + np.repeat(begin - upto[:-1], length)]
+        return ids, np.diff(upto[np.searchsorted(cuts, offsets)])
+
+    @staticmethod
+    def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> list[str]:
+        raw = data.tobytes()
+        return [raw[starts[k] : ends[k]].decode() for k in pieces.tolist()]
+
+    def _look_up(self, words: np.ndarray, texts: Callable[[np.ndarray], list[str]]) -> np.ndarray:
+        """Where the ids of each word begin, and how many it has; new words are tokenized."""
+        at = np.searchsorted(self.known, words)
+        new = np.ones(len(words), bool)
         there = at < len(self.known)
-        new[there] = self.known[at[there]] != hashes[there]
+        new[there] = self.known[at[there]] != words[there]
         if new.any():
-            raw = data.tobytes()
-            begin, length = self._tokenize([raw[starts[k] : ends[k]].decode() for k in index[new].tolist()])
-            self.known = np.insert(self.known, at[new], hashes[new])
+            begin, length = self._tokenize(texts(new))
+            self.known = np.insert(self.known, at[new], words[new])
             self.begin = np.insert(self.begin, at[new], begin)
             self.length = np.insert(self.length, at[new], length)
-            at = np.searchsorted(self.known, hashes)
-        at = at[piece]
-        length = self.length[at]
-        upto = np.concatenate([[0], np.cumsum(length)])
-        ids = self.ids[np.arange(upto[-1]) + np.repeat(self.begin[at] - upto[:-1], length)]
-        return ids, np.diff(upto[np.searchsorted(cuts, offsets)])
+            at = np.searchsorted(self.known, words)
+        found = np.stack([self.begin[at], self.length[at]])
+        place = (words % np.uint64(_PLACES)).astype(np.int64)
+        self.recent[place], self.recent_ids[:, place] = words, found
+        return found
 
 
 _encoders: dict[str, WordEncoder] = {}

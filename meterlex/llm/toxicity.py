@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlex.config import cut_lineage
 from meterlex.llm.words import LETTER_WORDS, TextBlock, map_blocks, text_blocks
 
 # What each kind of word starts with; insults are joined by those learned from labels.
@@ -29,6 +30,7 @@ WORDS = {
 }
 # Labelled texts to learn from, about; all of them if there are fewer.
 FIT_DOCUMENTS = 20_000
+_PARTS = 1_000_000
 # A learned insult is in so many toxic texts at least, and so many times more common there than
 # in others. No share of them is asked for: insults of one language may be rare among all texts.
 # The ratio is high because many rare words are looked at, some commoner there by chance.
@@ -137,13 +139,28 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
     return weights
 
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", wanted: int = FIT_DOCUMENTS
+) -> DataFrame:
+    """(text, toxic) of about ``wanted`` labelled documents, chosen by a hash of their ids.
+
+    The choice falls on the labels, so only the chosen texts are written, once for all
+    passes that learn from them. Labels without an id, a text or a value are left out.
+    """
+    rows = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).dropna()
+    share = min(1.0, wanted / max(rows.count(), 1))
+    # Written first, so that Spark knows how few they are before it joins them.
+    chosen = cut_lineage(rows.where(F.pmod(F.xxhash64("id"), F.lit(_PARTS)) < _PARTS * share), "labels")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return cut_lineage(texts.join(chosen, "id").where("text is not null").select("text", F.col("label").alias("toxic")), "labelled")
+
+
 def fit_grammar(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic") -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Learn further insults and the clauses' weights from texts labelled 1 (toxic) or 0."""
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).dropna()
-    total = rows.count()
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * min(1.0, FIT_DOCUMENTS / max(total, 1))
-    rows = rows.where(chosen)
+    """Learn further insults and the clauses' weights from texts labelled 1 (toxic) or 0.
 
+    All texts are read several times; :func:`labelled_texts` writes a bounded number of them.
+    """
+    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).dropna()
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         block = TextBlock(batch.column("text"), LETTER_WORDS, fold_case=True)
         toxic = batch.column("label").to_numpy() == 1

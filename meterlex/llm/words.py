@@ -61,7 +61,36 @@ def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-class TextBlock:
+class ByteBlock:
+    """The bytes of a run of documents: ``data``, and ``offsets`` of where each begins."""
+
+    def __init__(self, column: pa.Array, fold_case: bool = False):
+        self.data, self.offsets = byte_view(column)
+        self.codes = _FOLDED_CODES if fold_case else _BYTE_CODES
+        self._sums: np.ndarray | None = None
+
+    @property
+    def n_docs(self) -> int:
+        return len(self.offsets) - 1
+
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of the bytes of each span; equal bytes give equal hashes anywhere."""
+        if self._sums is None:
+            self._sums = np.zeros(len(self.data) + 1, np.uint64)
+            np.cumsum(self.codes[self.data] * _power_table(_BASE, "up", len(self.data)), out=self._sums[1:])
+        back = _power_table(pow(_BASE, -1, 1 << 64), "down", len(self.data) + 1)
+        return mix((self._sums[ends] - self._sums[starts]) * back[starts])
+
+    def gram_hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every ``size`` consecutive bytes of a document, and each one's document."""
+        starts = np.arange(max(len(self.data) - size + 1, 0))
+        doc = np.repeat(np.arange(self.n_docs), np.diff(self.offsets))[: len(starts)]
+        inside = starts + size <= self.offsets[1:][doc]
+        starts, doc = starts[inside], doc[inside]
+        return self.span_hashes(starts, starts + size), doc
+
+
+class TextBlock(ByteBlock):
     """The words of a run of documents.
 
     ``starts`` and ``ends`` are byte positions of the words in ``data``; ``first[d]`` is the
@@ -69,8 +98,7 @@ class TextBlock:
     """
 
     def __init__(self, column: pa.Array, word_bytes: np.ndarray = SPACED_WORDS, fold_case: bool = False):
-        self.data, self.offsets = byte_view(column)
-        self.codes = _FOLDED_CODES if fold_case else _BYTE_CODES
+        super().__init__(column, fold_case)
         inside = word_bytes[self.data]
         edge = np.zeros(len(inside) + 1, bool)
         edge[self.offsets] = True
@@ -80,11 +108,6 @@ class TextBlock:
         closes[:-1] &= ~inside[1:] | edge[1:-1]
         self.starts, self.ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         self.first = np.searchsorted(self.starts, self.offsets)
-        self._sums: np.ndarray | None = None
-
-    @property
-    def n_docs(self) -> int:
-        return len(self.offsets) - 1
 
     @property
     def n_words(self) -> np.ndarray:
@@ -94,25 +117,9 @@ class TextBlock:
     def doc_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(self.n_docs), self.n_words)
 
-    def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A hash of the bytes of each span; equal bytes give equal hashes anywhere."""
-        if self._sums is None:
-            self._sums = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum(self.codes[self.data] * _power_table(_BASE, "up", len(self.data)), out=self._sums[1:])
-        back = _power_table(pow(_BASE, -1, 1 << 64), "down", len(self.data) + 1)
-        return mix((self._sums[ends] - self._sums[starts]) * back[starts])
-
     def word_hashes(self) -> np.ndarray:
         return self.span_hashes(self.starts, self.ends)
 
-    def gram_hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of every ``size`` consecutive bytes of a document, and each one's document."""
-        starts = np.arange(max(len(self.data) - size + 1, 0))
-        doc = np.repeat(np.arange(self.n_docs), np.diff(self.offsets))[: len(starts)]
-        inside = starts + size <= self.offsets[1:][doc]
-        starts, doc = starts[inside], doc[inside]
-        return self.span_hashes(starts, starts + size), doc
-
     def window_hashes(self, size: int, words: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """A hash of each run of ``size`` words and the index of its first word.
 
