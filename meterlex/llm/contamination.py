@@ -101,17 +101,18 @@ def _search(postings: np.ndarray, first: np.ndarray, windows: np.ndarray, sizes:
     start -= rarest[window]
     inside = (start >= 0) & (start + sizes[window] <= n)
     window, start = window[inside], start[inside]
-    same = np.searchsorted(first, start, "right") == np.searchsorted(first, start + sizes[window] - 1, "right")
-    window, start = window[same], start[same]
+    doc = np.searchsorted(first, start, "right")
+    same = start + sizes[window] <= first[doc]
+    window, start, doc = window[same], start[same], doc[same]
     exact = np.ones(len(window), bool)
     for k in range(windows.shape[1]):
         term, wanted = terms[place[window, k]], start + k
-        lowest = np.maximum(wanted - slop, 0).astype(np.uint64)
+        lowest = np.maximum(wanted - slop, first[doc - 1]).astype(np.uint64)
         at = np.searchsorted(postings, term | lowest)
         found = postings[np.minimum(at, n - 1)]
         free = k >= sizes[window]
-        near = free | ((at < n) & (found <= (term | np.minimum(wanted + slop, n - 1).astype(np.uint64))))
-        window, start, exact = window[near], start[near], exact[near]
+        near = free | ((at < n) & (found <= (term | np.minimum(wanted + slop, first[doc] - 1).astype(np.uint64))))
+        window, start, doc, exact = window[near], start[near], doc[near], exact[near]
         if slop:
             key = (term | np.minimum(wanted, n - 1).astype(np.uint64))[near]
             hit = postings[np.minimum(np.searchsorted(postings, key), n - 1)] == key

@@ -23,7 +23,7 @@ HEXADECIMAL = r"[0-9a-f]{24,}"
 WINDOW = 20
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{{{WINDOW},}}+"
 # Least entropy, in bits, of the most random window of a string of each class.
-LEAST_ENTROPY = {"digits": 9.0, "hex": 3.0, "alphanumeric": 3.7, "base64": 3.9}
+LEAST_ENTROPY = {"digits": 3.0, "hex": 3.0, "alphanumeric": 3.7, "base64": 3.9}
 # Strings that look random and are no secrets: UUIDs, dates, paths, and values for examples.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"

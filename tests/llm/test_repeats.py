@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlex.llm import queries
+from meterlex.llm.contamination import build_index, find_passages
 from meterlex.llm.periodic_runs import collapse_runs
 from meterlex.llm.phrases import collocations
 from meterlex.llm.repeated_passages import remove_repeats
+from meterlex.llm.secret_scan import find_secrets
 from meterlex.llm.source_mixing import mix_sources
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -123,6 +125,21 @@ def test_sources_without_words(spark):
     assert 27 <= sum(3 * mix[i].copies for i in range(9)) <= 54
 
 
+def test_near_matches_stay_within_a_document(spark):
+    item = "one two three four five six seven eight nine ten"
+    rows = [(1, item.replace("ten", "more")), (2, "ten " + item.replace("two three", "three two")), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = find_passages(build_index(docs), spark.createDataFrame([("a", item)], "item_id string, text string"))
+    assert {r.doc_id: [m.exact for m in r.matches] for r in found.collect()} == {1: [], 2: [False], 3: []}
+
+
+def test_random_digits_are_secrets_and_regular_ones_are_not(spark):
+    # Made-up strings.
+    rows = [(1, "key 8305917426-1938502764 end"), (2, "00000000001111111111"), (3, "2024-01-02 2024-01-03")]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: len(r.entropy) for r in found.collect()} == {1: 1, 2: 0, 3: 0}
+
+
 def test_empty_tables(docs):
     none = docs.where(F.lit(False))
     for result in (remove_repeats(none), collocations(none), collapse_runs(none)):
