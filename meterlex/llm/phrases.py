@@ -22,29 +22,32 @@ from pyspark.sql import functions as F
 
 from meterlex.config import cut_lineage
 from meterlex.llm.hash_filter import hash_filter, passes
-from meterlex.llm.words import BLOCK_BYTES, TextBlock, map_blocks, mix, text_blocks
+from meterlex.llm.words import TextBlock, map_blocks, mix, text_blocks
 
 # Bytes that end a piece of text, which no phrase crosses, and those between its words.
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 WORD_BYTES = ~BREAKS & ~np.isin(np.arange(256), list(b" \t"))
 
+# Texts are read in small blocks, as each byte takes many numbers while phrases are counted.
+BLOCK_BYTES = 1 << 18
+
 # For each of the two fingerprints: its base and the start of its byte codes.
 _HASHES = ((0x9E3779B97F4A7C15, 11), (0xC2B2AE3D27D4EB4F, 12))
 _GRAM = "fp long, check long"
 
 
 @lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> np.ndarray:
-    """base ** i modulo 2**64 for i < size."""
-    table = np.full(size, base, np.uint64)
+def _powers(base: int, bits: int) -> np.ndarray:
+    """base ** i modulo 2**64 for i < 2**bits."""
+    table = np.full(1 << bits, base, np.uint64)
     table[0] = 1
     return np.multiply.accumulate(table)
 
 
 def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """The polynomial of each values[start:end], from differences of the prefix polynomials."""
-    size = max(1 << len(values).bit_length(), BLOCK_BYTES)
-    up, down = _powers(base, size), _powers(pow(base, -1, 1 << 64), size)
+    bits = max(len(values).bit_length(), BLOCK_BYTES.bit_length())
+    up, down = _powers(base, bits), _powers(pow(base, -1, 1 << 64), bits)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.multiply(values, up[: len(values)], out=sums[1:])
     np.cumsum(sums, out=sums)
@@ -99,14 +102,14 @@ def _count_block(batch: pa.RecordBatch, size: int, parts: np.ndarray | None) ->
 
 def _counts(texts: DataFrame, size: int, parts: np.ndarray | None, least: int) -> DataFrame:
     """How often each phrase of ``size`` words occurs in each language, with a text it is in."""
-    found = map_blocks(texts, lambda b: _count_block(b, size, parts), f"lang string, {_GRAM}, n long, text_key long")
+    found = map_blocks(texts, lambda b: _count_block(b, size, parts), f"lang string, {_GRAM}, n long, text_key long", block_bytes=BLOCK_BYTES)
     counts = found.groupBy("lang", "fp", "check").agg(F.sum("n").alias("n"), F.min("text_key").alias("text_key"))
     return cut_lineage(counts.where(F.col("n") >= least), "phrases").withColumn("size", F.lit(size))
 
 
 def _read(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[pa.RecordBatch]:
     """The words of the phrases wanted from each text."""
-    for batch in text_blocks(batches):
+    for batch in text_blocks(batches, block_bytes=BLOCK_BYTES):
         block = PhraseBlock(batch.column("text"))
         wanted = batch.column("wanted")
         asked = wanted.flatten()
