@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlex.config import cut_lineage, new_output_dir
-from meterlex.operators import approx, cleaning, dispatch, fleet
+from meterlex.operators import approx, cleaning, dispatch, fleet, rebalancing
 from meterlex.operators import trip_profiles as tp
 from meterlex.operators import trip_summary as ts
 from meterlex.plans.trip_reports import (
@@ -422,6 +422,12 @@ def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch.zone_travel_times(_clean(spark, data_dir))
 
 
+def empty_taxi_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to send empty taxis in each hour of the day, with the least driving time."""
+    trips = _clean(spark, data_dir)
+    return rebalancing.empty_taxi_moves(trips, dispatch.zone_travel_times(trips))
+
+
 def month_ranges(spark: SparkSession, year: int) -> DataFrame:
     """(first_day, last_day) of every run of whole months within ``year``."""
     months = spark.range(1, 13).select(F.make_date(F.lit(year), F.col("id").cast("int"), F.lit(1)).alias("first_day"))

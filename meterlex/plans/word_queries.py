@@ -16,6 +16,7 @@ from meterlex.operators import lexicon as lx
 from meterlex.operators import text_reports as tr
 from meterlex.operators import tokens as tk
 from meterlex.operators import words as wd
+from meterlex.operators.style import closest_by_style
 from meterlex.operators.word_context import categories_in_context
 from meterlex.sources.lexical import (
     Dictionary,
@@ -235,3 +236,8 @@ def drop_empty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_categories_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each word is used as noun, verb, adjective or adverb, judged by its neighbours."""
     return categories_in_context(load_lines(spark, data_dir), _dictionary(spark, data_dir))
+
+
+def closest_plays_by_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every play the one closest in style, by how often it uses the 150 commonest words."""
+    return closest_by_style(load_lines(spark, data_dir))
