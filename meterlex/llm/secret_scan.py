@@ -64,31 +64,37 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits, of ``window`` consecutive characters.
 
     With n the count of a character in the window, the entropy is log2(window) less the mean
-    of log2(n) over its characters. A step changes the sum of n * log2(n) by the terms of two
-    characters. A string shorter than the window gives null.
+    of log2(n) over its characters. The counts are kept while the window slides: a step takes
+    one from the character that leaves, adds one to the character that enters, and changes the
+    sum of n * log2(n) by the terms of these two. A string shorter than the window gives null.
     """
     weigh = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)))
     letters = F.split(string, "")
     term = lambda n: F.element_at(weigh, n + 1)
-
-    def count(part: Column, letter: Column) -> Column:
-        return F.size(F.filter(part, lambda x: x == letter))
-
+    alphabet = F.array_distinct(letters)
     first = F.slice(letters, 1, window)
-    sum_first = F.aggregate(F.array_distinct(first), F.lit(0.0), lambda s, x: s + term(count(first, x)))
-
-    def step(state: Column, at: Column) -> Column:
-        stays = F.slice(letters, at - window + 1, window - 1)
-        leaves, enters = F.element_at(letters, at - window), F.element_at(letters, at)
-        left, entered = count(stays, leaves), count(stays, enters)
-        total = state["sum"] + term(left) - term(left + 1) + term(entered + 1) - term(entered)
-        return F.struct(total.alias("sum"), F.least(state["least"], total).alias("least"))
+    counts_first = F.transform(alphabet, lambda x: F.size(F.filter(first, lambda y: x == y)))
+    sum_first = F.aggregate(counts_first, F.lit(0.0), lambda s, n: s + term(n))
+    # For every step, the places in the alphabet of the characters that leave and enter.
+    codes = F.transform(letters, lambda x: F.array_position(alphabet, x).cast("int"))
+
+    def step(state: Column, move: Column) -> Column:
+        leaves, enters = move["leaves"], move["enters"]
+        left, entered = F.element_at(state["counts"], leaves), F.element_at(state["counts"], enters)
+        changed = state["sum"] + term(left - 1) - term(left) + term(entered + 1) - term(entered)
+        total = F.when(leaves == enters, state["sum"]).otherwise(changed)
+        counts = F.transform(
+            state["counts"], lambda n, i: n - (i + 1 == leaves).cast("int") + (i + 1 == enters).cast("int")
+        )
+        return F.struct(total.alias("sum"), F.least(state["least"], total).alias("least"), counts.alias("counts"))
 
     length = F.size(letters)
-    later = F.when(length > window, F.sequence(F.lit(window + 1), length)).otherwise(F.array().cast("array<int>"))
-    least = F.aggregate(
-        later, F.struct(sum_first.alias("sum"), sum_first.alias("least")), step, lambda s: s["least"]
+    moves = F.arrays_zip(
+        F.slice(codes, F.lit(1), F.greatest(length - window, F.lit(0))).alias("leaves"),
+        F.slice(codes, F.lit(window + 1), F.greatest(length - window, F.lit(0))).alias("enters"),
     )
+    start = F.struct(sum_first.alias("sum"), sum_first.alias("least"), counts_first.alias("counts"))
+    least = F.aggregate(moves, start, step, lambda s: s["least"])
     return F.when(length >= window, F.lit(math.log2(window)) - least / window)
 
 
