@@ -142,7 +142,9 @@ _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 def _worded(frequent: DataFrame, texts: DataFrame, max_words: int) -> DataFrame:
     """``frequent`` with the words of each phrase."""
     wanted = frequent.groupBy("text_key").agg(F.collect_set(F.struct("fp", "check", "size")).alias("wanted"))
-    found = texts.select("text_key", "text").join(wanted, "text_key").select("text", "wanted")
+    # Copies of a text hold the same phrases, so one of them is read.
+    named = texts.select("text_key", "text").join(wanted.select("text_key"), "text_key", "left_semi")
+    found = named.dropDuplicates(["text_key"]).join(wanted, "text_key").select("text", "wanted")
     words = found.mapInArrow(lambda b: _read(b, max_words), f"{_GRAM}, words array<string>")
     return frequent.drop("text_key").join(words.dropDuplicates(["fp", "check"]), ["fp", "check"])
 
