@@ -163,6 +163,24 @@ def test_page_text(spark):
     assert got[3] == "" and got[5] == "Page 5"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post has-sidebar'><p>Text</article>",
+        "<div class='site no-sidebar'><article><p>Text</article></div>",
+        "<article><div class='entry-header'><h1>Text</h1></div></article>",
+        "<div class='sidebar-left'><main><p>Text<nav>Menu</nav></main></div>",
+        "<article><p>Text</article><div class='comments'><article class='comment'>Reply</article></div>",
+        "<article><p>Text<div class='comments'><article>Reply</article></div></article>",
+        "<div class='sidebar'><article>Teaser</article></div><article><p>Text</article>",
+        "<div><p>Text</div><div class='comments'><article>Reply</article></div>",
+    ],
+)
+def test_names_of_page_parts(spark, page):
+    rows = [(1, "http://a.example/", page)]
+    assert extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).first().text == "Text"
+
+
 def test_models_on_unseen_texts(spark):
     rng = np.random.default_rng(5)
     rows = []
