@@ -14,7 +14,7 @@ from meterlex.llm.contamination import build_index, find_passages, items_found,
 from meterlex.llm.language_id import UNKNOWN, fit_filters, predict_language
 from meterlex.llm.line_cleaning import clean_lines
 from meterlex.llm.near_duplicates import near_duplicate_groups
-from meterlex.llm.page_text import extract_text
+from meterlex.llm.page_text import _gaps, _roles, extract_text, site_templates
 from meterlex.llm.quality_model import fit_quality, label_model, score_quality
 from meterlex.llm.queries import tokenizer_json
 from meterlex.llm.secret_scan import KINDS, find_secrets, window_entropy
@@ -181,6 +181,29 @@ def test_names_of_page_parts(spark, page):
     assert extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).first().text == "Text"
 
 
+def test_template_decides_in_articles(spark):
+    page = "<body><p>Site</p><article><h1>News</h1><p>All say so.</p><p>Story {0} tells more than that.</p><div>{1}</div></article>"
+    rows = [(k, f"http://a.example/{k}", page.format(k, "Thanks for reading")) for k in range(6)]
+    # Copies of one article differ in their menus only.
+    rows += [(k, f"http://b.example/{k}", f"<nav>{k}</nav><article><p>One</p><p>Two</p></article>") for k in range(6, 10)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"News\n\nAll say so.\n\nStory {k} tells more than that." if k < 6 else "One\n\nTwo" for k in range(10)}
+
+
+def test_classes_of_a_template_keep_order_and_nest(spark):
+    rows = []
+    for k in range(6):
+        moving = ["<b>Left</b><hr>", "<b>Right</b><hr>"][:: 1 if k % 2 else -1]
+        rows.append(("a", f"<div>Top</div>{''.join(moving)}<p>Story {k}</p><div>End</div>"))
+    hosts = site_templates(spark.createDataFrame(rows, "host string, html string")).collect()
+    assert len(hosts) == 1
+    names = {role: text for role, _, text, *_ in _roles(rows[0][1])}
+    found = {names[role] for role in hosts[0].template}
+    assert {"Top", "End"} <= found and not {"Left", "Right"} <= found
+    assert _gaps([0, 1, 5, 3, 7, 2], [[0, 1, 3, 2], [5, 7]]) == [(0, 0)]
+    assert _gaps([0, 1, 5, 7, 3, 2], [[0, 1, 3, 2], [5, 7]]) == [(0, 0), (5, 2)]
+
+
 def test_models_on_unseen_texts(spark):
     rng = np.random.default_rng(5)
     rows = []
