@@ -29,16 +29,25 @@ VALID_TABLE = "trips"
 QUARANTINE_TABLE = "quarantine"
 
 
+def write_checked_trips(checked: DataFrame, out_dir: str) -> None:
+    """Write validated trips to exactly one of ``out_dir/table=trips`` and
+    ``out_dir/table=quarantine``.
+
+    Each table is written on its own, row by row as the trips are read. One write into both
+    would first sort all rows of a task by their table.
+    """
+    valid = F.col("valid")
+    for table, rows in ((VALID_TABLE, checked.where(valid)), (QUARANTINE_TABLE, checked.where(~valid))):
+        rows.write.mode("overwrite").parquet(f"{out_dir}/table={table}")
+
+
 def route_valid_and_quarantine(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Check every raw trip and write it to exactly one of two tables in one pass:
+    """Check every raw trip and write it to exactly one of two tables:
     ``out_dir/table=trips`` (valid rows) or ``out_dir/table=quarantine`` (rows with
     their failed rules). Returns every row with ``reasons`` and ``valid``, read back
     from the two written tables.
     """
-    checked = validate_trips(raw).withColumn(
-        "table", F.when(F.col("valid"), F.lit(VALID_TABLE)).otherwise(F.lit(QUARANTINE_TABLE))
-    )
-    checked.write.mode("overwrite").partitionBy("table").parquet(out_dir)
+    write_checked_trips(validate_trips(raw), out_dir)
     spark = raw.sparkSession
     return spark.read.parquet(out_dir).select(
         "pickup_ts", "vendor_id", "source_file", "reasons", "valid"

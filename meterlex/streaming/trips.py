@@ -28,6 +28,7 @@ from meterlex.operators.cleaning import clean_trips
 from meterlex.operators.trip_profiles import validate_trips
 from meterlex.operators.trip_summary import is_canceled, is_moving
 from meterlex.config import MAX_FILE_AGE
+from meterlex.plans.maintenance import write_checked_trips
 from meterlex.sources.trips import RAW_TRIP_SCHEMA, with_file_month
 
 
@@ -184,14 +185,12 @@ def stream_trip_quarantine(
     file_pattern: str | None = None,
 ):
     """Validate trips as they arrive; each batch writes valid rows under
-    ``table=trips`` and failing rows with reasons under ``table=quarantine`` in one
-    pass, inside ``batch_id=N`` (overwritten if the batch is replayed)."""
-    checked = validate_trips(trip_stream(spark, source, max_files_per_trigger, file_pattern)).withColumn(
-        "table", F.when(F.col("valid"), F.lit("trips")).otherwise(F.lit("quarantine"))
-    )
+    ``table=trips`` and failing rows with reasons under ``table=quarantine``, inside
+    ``batch_id=N`` (overwritten if the batch is replayed)."""
+    checked = validate_trips(trip_stream(spark, source, max_files_per_trigger, file_pattern))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("table").parquet(f"{out_dir}/batch_id={batch_id}")
+        write_checked_trips(batch, f"{out_dir}/batch_id={batch_id}")
 
     writer = checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return run_query(writer, available_now)
