@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from meterlex.plans import trip_queries as tq
 from meterlex.plans import word_queries as wq
+from meterlex.plans.maintenance import route_valid_and_quarantine
 from meterlex.plans.trip_reports import label_raw_months
 from meterlex.operators import trip_summary as ts
 from meterlex.sources.trips import REPORT_COLUMNS, load_trips
@@ -124,3 +126,12 @@ def test_hot_word_is_combined_before_the_shuffle(spark):
     assert "partial_count" in plan[exchange:]
     got = {r["word"]: r["n"] for r in counts.collect()}
     assert got["alpha"] == 3_000 and got["beta"] == 3_000 and sum(got.values()) == 9_000
+
+
+def test_checked_trips_are_written_without_sorting(spark, sf001, scratch_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *names: written.append(names) or self)
+    rows = route_valid_and_quarantine(load_trips(spark, sf001), f"{scratch_dir}/checked")
+    tables = {r["table"]: r["valid"] for r in spark.read.parquet(f"{scratch_dir}/checked").select("table", "valid").distinct().collect()}
+    assert not written and tables == {"trips": True, "quarantine": False}
+    assert rows.count() == load_trips(spark, sf001).count()
