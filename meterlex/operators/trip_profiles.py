@@ -53,14 +53,23 @@ def trip_defect_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_trips(raw: DataFrame) -> DataFrame:
-    """One row per group of exact copies (NULL equals NULL), with ``copies`` = group size.
+# Columns that hardly any two trips share, unless one is a copy of the other.
+TRIP_KEY = ["pickup_ts", "dropoff_ts", "vendor_id", "pu_location_id", "do_location_id", "source_file"]
+
+
+def copies_together(raw: DataFrame) -> DataFrame:
+    """The same trips, dealt to tasks so that exact copies meet.
 
-    A hash aggregate on all columns: copies are combined map-side first, so a record
-    that arrives many times costs one row per task before the shuffle.
+    Few trips are copies, so looking for them where the files are read would hold nearly
+    all rows of a large file in memory and save no shuffle.
     """
+    return raw.repartition(*TRIP_KEY)
+
+
+def dedupe_trips(raw: DataFrame) -> DataFrame:
+    """One row per group of exact copies (NULL equals NULL), with ``copies`` = group size."""
     cols = [f.name for f in RAW_TRIP_SCHEMA.fields]
-    return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return copies_together(raw).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def late_trips_by_file(raw: DataFrame) -> DataFrame:

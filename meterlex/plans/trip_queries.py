@@ -234,7 +234,7 @@ def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_peak_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many taxis each vendor has on the road at its busiest moment of every day."""
-    return fleet.fleet_peak_daily(cleaning.clean_trips(load_trips(spark, data_dir).distinct()))
+    return fleet.fleet_peak_daily(cleaning.clean_trips(tp.copies_together(load_trips(spark, data_dir)).distinct()))
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from meterlex.operators import trip_profiles as tp
 from meterlex.plans import trip_queries as tq
 from meterlex.plans import word_queries as wq
 from meterlex.plans.maintenance import route_valid_and_quarantine
@@ -128,6 +129,12 @@ def test_hot_word_is_combined_before_the_shuffle(spark):
     assert got["alpha"] == 3_000 and got["beta"] == 3_000 and sum(got.values()) == 9_000
 
 
+def test_copies_are_counted_after_the_shuffle(spark, sf001):
+    plan = plan_of(tp.dedupe_trips(load_trips(spark, sf001)))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
 def test_checked_trips_are_written_without_sorting(spark, sf001, scratch_dir, monkeypatch):
     written = []
     monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *names: written.append(names) or self)
