@@ -44,8 +44,11 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     groups = near_duplicate_groups(rows, "_row", percent=NEAR_PERCENT).select(F.col("doc_id").alias("_row"), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "hash", "_row")
     ids = rows.select("_row", "doc_id", F.xxhash64("text").alias("hash"))
-    kept = groups.join(ids, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    groups = cut_lineage(groups.join(ids, "_row").select("_row", "component_id", order.alias("order")), "groups")
+    kept = groups.groupBy("component_id").agg(F.min_by("_row", "order").alias("_row"))
+    # What is dropped is written first: few rows, so that Spark can spare the texts a shuffle.
+    dropped = cut_lineage(groups.select("_row").join(kept, "_row", "left_anti"), "dropped")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +56,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     keyed = docs.withColumn("_key", _content_key("text"))
     found = find_passages(build_index(keyed, "_key"), benchmark).where(words_hit(F.col("matches")) > 0)
-    return keyed.join(found.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
+    # Written first, so that Spark sees how few they are and need not shuffle the texts.
+    dropped = cut_lineage(found.select(F.col("doc_id").alias("_key")), "dropped")
+    return keyed.join(dropped, "_key", "left_anti").select(docs.columns)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
