@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 SLOTS, MISSED = 126, 1 / 20_000
 # Documents of a bucket that are compared with its others at first; more in later turns.
 FIRST_LEADERS = 4
+# A bucket of more documents is divided by their rare shingles.
+CROWD = 16
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -124,6 +126,34 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * (F.col("nu") + F.col("nv") - F.col("common")))
 
 
+def _divided(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(bucket, doc_id, n, left): ``members`` with crowded buckets replaced by smaller ones.
+
+    Texts made from one pattern share most shingles and fill a bucket, though few may be similar
+    enough. Similar sets must share one of their rare shingles, as only so many may differ, so each
+    of these makes a bucket. If all sets are ordered from rare to common and two first meet in a
+    shingle, they have no more in common than what is ``left`` from there on in either.
+    """
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > CROWD).select("bucket")
+    crowded = cut_lineage(crowded, "crowded")
+    docs = members.join(crowded, "bucket", "left_semi").select("doc_id", "n").distinct()
+    shingles = docs.join(sets, "doc_id").select("doc_id", "n", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    texts = shingles.groupBy("shingle").agg(F.count("*").alias("texts"))
+    ordered = shingles.join(texts, "shingle").groupBy("doc_id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("shingles")
+    )
+    may_differ = F.floor((100 - percent) * F.col("n") / 100).cast("int")
+    rare = (
+        ordered.select("doc_id", "n", F.posexplode(F.slice("shingles", 1, may_differ + 1)).alias("at", "rare"))
+        .where("rare.texts > 1")
+        .select(F.xxhash64("rare.shingle").alias("bucket"), "doc_id", "n", (F.col("n") - F.col("at")).alias("left"))
+    )
+    least = rare.groupBy("bucket").agg(F.min("n").alias("least"))
+    rare = rare.join(least, "bucket").where((100 + percent) * F.col("left") >= percent * (F.col("n") + F.col("least")))
+    others = members.join(crowded, "bucket", "left_anti")
+    return others.select("bucket", "doc_id", "n", F.col("n").alias("left")).unionByName(rare.drop("least"))
+
+
 def _leaders(state: DataFrame, wanted: int) -> DataFrame:
     """The next documents of each bucket to compare with its members in other groups.
 
@@ -148,7 +178,7 @@ def _leaders(state: DataFrame, wanted: int) -> DataFrame:
         .withColumn("inside", inside)
         .withColumn("place", F.row_number().over(rank))
         .where(F.col("place") <= wanted)
-        .select("bucket", F.col("doc_id").alias("u"), F.col("n").alias("nu"), F.col("root").alias("ru"))
+        .select("bucket", F.col("doc_id").alias("u"), F.col("n").alias("nu"), F.col("root").alias("ru"), F.col("left").alias("lu"))
     )
 
 
@@ -156,18 +186,20 @@ def _new_pairs(state: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
     """Leaders with the members of their buckets in other groups, each pair once, u < v.
 
     A member that led earlier has met the whole bucket by then and is left out. Sets whose
-    sizes alone rule out ``percent`` are not paired.
+    sizes, or what is left of them, rule out ``percent`` are not paired.
     """
-    lists = leaders.groupBy("bucket").agg(F.collect_list(F.struct("u", "nu", "ru")).alias("leaders"))
+    lists = leaders.groupBy("bucket").agg(F.collect_list(F.struct("u", "nu", "ru", "lu")).alias("leaders"))
     fits = lambda x: (
         (x["ru"] != F.col("root"))
         & (~F.col("leads") | (x["u"] < F.col("doc_id")))
         & (100 * F.least("n", x["nu"]) >= percent * F.greatest("n", x["nu"]))
+        & ((100 + percent) * F.least("left", x["lu"]) >= percent * (F.col("n") + x["nu"]))
     )
+    leader = lambda x: F.struct(x["u"].alias("u"), x["nu"].alias("nu"), x["ru"].alias("ru"))
     met = (
         state.where("not led")
         .join(lists, "bucket")
-        .select("doc_id", "n", "root", F.filter("leaders", fits).alias("leaders"))
+        .select("doc_id", "n", "root", F.transform(F.filter("leaders", fits), leader).alias("leaders"))
         .where(F.size("leaders") > 0)
         .groupBy("doc_id", "n", "root")
         .agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
@@ -183,7 +215,7 @@ def _new_pairs(state: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
 
 
 def _grouped(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, root) of the documents of the buckets (bucket, doc_id, n).
+    """(doc_id, root) of the documents of the buckets (bucket, doc_id, n, left).
 
     In every turn each bucket names some leaders, which are compared with the bucket's
     members in other groups. Copies of one text soon form one group and leave the
@@ -207,7 +239,7 @@ def _grouped(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         links = _similar(pairs, sets, percent).select(F.col("ru").alias("u"), F.col("rv").alias("v"))
         merged = connected_components(links).toDF("root", "new_root")
         state = state.join(merged, "root", "left").select(
-            "bucket", "doc_id", "n",
+            "bucket", "doc_id", "n", "left",
             F.coalesce("new_root", "root").alias("root"),
             (F.col("led") | F.col("leads")).alias("led"),
         )
@@ -255,7 +287,7 @@ def near_duplicate_groups(
         f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles array<int>",
     )
     sets = cut_lineage(sets.dropDuplicates(["doc_id"]), "sets")
-    roots = _grouped(members, sets, percent)
+    roots = _grouped(cut_lineage(_divided(members, sets, percent), "buckets"), sets, percent)
     firsts = firsts.join(roots.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     firsts = firsts.withColumn("first_id", F.coalesce("root", "first_id"))
     out = prints.drop("bands").join(firsts.select(*same, "first_id"), same, "left")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterlex.llm import near_duplicates
 from meterlex.llm.contamination import build_index, find_passages, items_found, words_hit
 from meterlex.llm.language_id import UNKNOWN, fit_filters, predict_language
 from meterlex.llm.line_cleaning import clean_lines
@@ -138,6 +139,29 @@ def test_secrets(spark):
         assert h == (pytest.approx(max(plain), abs=1e-9) if plain else None)
 
 
+def test_texts_of_one_pattern_are_hardly_compared(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    pattern = [f"w{i}" for i in range(180)]
+    rows = []
+    for i in range(150):
+        words = pattern.copy()
+        for at in rng.choice(180, 3, replace=False):
+            words[at] = f"x{i}.{at}"
+        rows.append((i, " ".join(words)))
+    rows.append((150, rows[7][1] + " end"))
+    compared, similar = [], near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for _, t in rows]
+    group = list(range(151))
+    for a in range(151):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert got == dict(enumerate(group)) and got[150] == got[7]
+    assert sum(compared) < 2_000  # There are 11,325 pairs.
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "abc"[i % 7 % 3] if i % 11 else None, "w " * (5 + i * i % 90)) for i in range(600)] + [(600, "a", None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
