@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Streams take files of any age. By default Spark forgets, and then skips, files that are a
 # week older than the newest one, while monthly deliveries lie a month apart.
 MAX_FILE_AGE = "36500d"
+# A Parquet page is at least 100 rows by default, however large they are. With this option its
+# size is looked at from the first row on, which bounds what tasks hold of long texts and arrays.
+SMALL_PAGES = {"parquet.page.size.row.check.min": 1}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,5 +44,5 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     would compute its input twice (once to count, once to save).
     """
     path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**SMALL_PAGES).parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from meterlex.llm.words import TextBlock, map_blocks, mix
 
+# Bytes of text that are judged at once. Tables with a number for each byte take far more room.
+BLOCK_BYTES = 1 << 18
 REPEAT_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -134,10 +136,12 @@ def clean_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:
     short or repetitive) and kept. All counts are those of the text as given; a column of
     the same name in ``docs`` is replaced. A null text has no words, stays null and fails.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, {METRICS}"
-    out = map_blocks(rows, _clean, schema)
     names = [m.split()[0] for m in METRICS.split(", ")]
+    # The other columns go along; the text itself is sent only once.
+    others = [c for c in docs.columns if c not in (text_column, *names)]
+    rows = docs.select(F.struct(*others).alias("row"), F.col(text_column).alias("text"))
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, {METRICS}"
+    out = map_blocks(rows, _clean, schema, block_bytes=BLOCK_BYTES)
     return out.select(
         *(
             F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c)

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterlex.config import SMALL_PAGES
 from meterlex.llm.words import ByteBlock, text_blocks
 
 SEGMENT_BYTES = 4 << 20
@@ -225,6 +226,12 @@ class WordEncoder:
         return found
 
 
+def encode_segment(encoder: WordEncoder, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and lengths of all texts of a segment, of which a part is encoded at a time."""
+    parts = [encoder.encode(block.column("text")) for block in text_blocks([texts])]
+    return np.concatenate([ids for ids, _ in parts]), np.concatenate([lengths for _, lengths in parts])
+
+
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -253,7 +260,7 @@ def write_token_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = _encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in text_blocks(batches, block_bytes=SEGMENT_BYTES):
-            ids, lengths = encoder.encode(batch.column("text"))
+            ids, lengths = encode_segment(encoder, batch)
             ids = np.insert(ids, np.cumsum(lengths), end_id)
             bounds = np.array([0, batch.num_rows], np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -270,7 +277,7 @@ def write_token_files(
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"part int, before long, n_ids long, doc_ids array<{id_type}>, lengths array<long>, data binary"
-    texts.mapInArrow(run, schema).write.option("compression", "none").parquet(path)
+    texts.mapInArrow(run, schema).write.options(**SMALL_PAGES, compression="none").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from corpus_pipeline import decontamination, near_dedup, source_mixing
+from meterlex.config import cut_lineage
 from meterlex.llm.near_duplicates import band_shape
 from meterlex.llm.source_mixing import mix_sources
 
@@ -53,3 +54,15 @@ def test_mixing_keeps_texts_whatever_their_ids(spark):
 def test_bands_miss_few_pairs(percent):
     bands, width = band_shape(percent)
     assert (1 - (percent / 100) ** width) ** bands <= 1 / 20_000
+
+
+def test_pages_of_large_rows_stay_small(spark):
+    texts = spark.range(0, 60, 1, 1).selectExpr("repeat(sha2(string(id), 256), 8000) AS text")  # 512 KB each.
+    (path,) = cut_lineage(texts, "large").inputFiles()
+    parquet, hadoop = spark._jvm.org.apache.parquet.hadoop, spark._jvm.org.apache.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(hadoop.fs.Path(path), hadoop.conf.Configuration())
+    reader = parquet.ParquetFileReader.open(file)
+    column = reader.getFooter().getBlocks().get(0).getColumns().get(0)
+    pages = reader.readOffsetIndex(column).getPageCount()
+    reader.close()
+    assert pages >= 15

@@ -7,10 +7,11 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from meterlex.llm import near_duplicates
+from meterlex.llm import line_cleaning, near_duplicates
 from meterlex.llm.contamination import build_index, find_passages, items_found, words_hit
 from meterlex.llm.language_id import UNKNOWN, fit_filters, predict_language
 from meterlex.llm.line_cleaning import clean_lines
@@ -20,8 +21,9 @@ from meterlex.llm.quality_model import fit_quality, label_model, score_quality
 from meterlex.llm.queries import tokenizer_json
 from meterlex.llm.secret_scan import KINDS, find_secrets, window_entropy
 from meterlex.llm.source_mixing import mix_sources
-from meterlex.llm.token_files import pack, read_token_files, unpack, write_token_files
+from meterlex.llm.token_files import encode_segment, pack, read_token_files, unpack, write_token_files
 from meterlex.llm.toxicity import fit_grammar, score_toxicity
+from meterlex.llm.words import BLOCK_BYTES
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -99,6 +101,29 @@ def test_line_cleaning_drops_lines_and_documents(spark):
     assert got[3].n_dup_lines == 8
 
 
+def test_line_cleaning_sends_each_text_once(spark, monkeypatch):
+    sent = []
+    whole = line_cleaning.map_blocks
+    monkeypatch.setattr(line_cleaning, "map_blocks", lambda rows, *a, **b: sent.append(rows) or whole(rows, *a, **b))
+    docs = spark.createDataFrame([("one two", 1, "s")], "text string, doc_id long, source string")
+    assert clean_lines(docs).first()[:4] == ("one two", 1, "s", 2)
+    assert clean_lines(docs.select("text")).first()[:2] == ("one two", 2)
+    assert [rows.schema["row"].dataType.names for rows in sent] == [["doc_id", "source"], []]
+
+
+def test_a_segment_is_encoded_in_parts():
+    class Lengths:
+        def encode(self, column):
+            sizes.append(sum(map(len, column.to_pylist())))
+            return np.array([len(t) for t in column.to_pylist()]), np.ones(len(column), np.int64)
+
+    sizes: list[int] = []
+    texts = ["a" * (k * 1000) for k in range(80)]
+    ids, lengths = encode_segment(Lengths(), pa.RecordBatch.from_pydict({"text": texts}))
+    assert ids.tolist() == [len(t) for t in texts] and len(lengths) == len(texts)
+    assert len(sizes) > 1 and max(sizes) <= BLOCK_BYTES
+
+
 def test_token_files_round_trip(docs, texts, spark, scratch_dir):
     from tokenizers import Tokenizer
 
