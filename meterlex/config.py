@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,9 @@ MAX_FILE_AGE = "36500d"
 # A Parquet page is at least 100 rows by default, however large they are. With this option its
 # size is looked at from the first row on, which bounds what tasks hold of long texts and arrays.
 SMALL_PAGES = {"parquet.page.size.row.check.min": 1}
+# Rows go to Python in batches, by default of up to 64 MB. A task holds its batch twice, in Spark
+# and in the Python worker, and neither gives all of that memory back.
+BATCH_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,3 +50,15 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.options(**SMALL_PAGES).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow``, with batches of about ``BATCH_BYTES`` at most.
+
+    Spark reads the limit when the result is computed, so it stays set for the session. A limit
+    that the session already has is left as it is.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_OPTION, None) is None:
+        conf.set(BATCH_OPTION, str(BATCH_BYTES))
+    return df.mapInArrow(function, schema)

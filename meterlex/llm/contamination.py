@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlex.config import cut_lineage
+from meterlex.config import cut_lineage, map_batches
 from meterlex.llm.words import LETTER_WORDS, TextBlock, map_blocks
 
 WINDOW_WORDS = 10
@@ -187,7 +187,7 @@ def find_passages(
                 for k in range(batch.num_rows):
                     yield _matches(batch.slice(k, 1), *queries.value, slop)
 
-        parts.append(index.mapInArrow(run, schema))
+        parts.append(map_batches(index, run, schema))
     if turns == 1:
         return parts[0].select("doc_id", "n_words", "matches")
     rows = reduce(DataFrame.union, parts).groupBy("segment", "doc_no", "doc_id", "n_words")

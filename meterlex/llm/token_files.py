@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlex.config import SMALL_PAGES
+from meterlex.config import SMALL_PAGES, map_batches
 from meterlex.llm.words import ByteBlock, text_blocks
 
 SEGMENT_BYTES = 4 << 20
@@ -277,7 +277,7 @@ def write_token_files(
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"part int, before long, n_ids long, doc_ids array<{id_type}>, lengths array<long>, data binary"
-    texts.mapInArrow(run, schema).write.options(**SMALL_PAGES, compression="none").parquet(path)
+    map_batches(texts, run, schema).write.options(**SMALL_PAGES, compression="none").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -316,5 +316,5 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     schema += ", ids array<int>" if with_ids else ""
     names = [c.split()[0] for c in schema.split(", ")]
     columns = ["part", "before", "doc_ids", "lengths", "data"]
-    out = table.select(*columns).mapInArrow(run, schema).join(F.broadcast(parts), "part")
+    out = map_batches(table.select(*columns), run, schema).join(F.broadcast(parts), "part")
     return out.withColumn("start", F.col("start") + F.col("offset")).drop("part", "offset")

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from meterlex.config import map_batches
+
 BLOCK_BYTES = 1 << 20
 
 # Word characters by byte; bytes of 0x80 and more belong to non-ASCII characters.
@@ -161,4 +163,4 @@ def map_blocks(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBa
         for block in text_blocks(batches, column, block_bytes):
             yield function(block)
 
-    return docs.mapInArrow(run, schema)
+    return map_batches(docs, run, schema)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import decontamination, near_dedup, source_mixing
 from meterlex.config import cut_lineage
 from meterlex.llm.near_duplicates import band_shape
 from meterlex.llm.source_mixing import mix_sources
+from meterlex.llm.words import map_blocks
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -66,3 +68,16 @@ def test_pages_of_large_rows_stay_small(spark):
     pages = reader.readOffsetIndex(column).getPageCount()
     reader.close()
     assert pages >= 15
+
+
+def test_python_gets_a_few_megabytes_at_a_time(spark):
+    texts = spark.range(0, 60, 1, 1).selectExpr("id", "repeat(sha2(string(id), 256), 8000) AS text")  # 512 KB each.
+
+    def held(block):
+        # A block is a part of the batch that the worker holds, and shares its buffer.
+        size = block.column("text").buffers()[2].size
+        return pa.RecordBatch.from_pydict({"id": block.column("id"), "held": [size] * block.num_rows})
+
+    rows = map_blocks(texts, held, "id long, held long").collect()
+    assert sorted(r.id for r in rows) == list(range(60))
+    assert max(r.held for r in rows) < 10_000_000
