@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlex.config import cut_lineage, new_output_dir
+from meterlex.config import cut_lineage, new_output_dir, temporary_tables
 from meterlex.llm.contamination import build_index, find_passages, words_hit
+from meterlex.llm.hash_filter import drop_rows
 from meterlex.llm.line_cleaning import clean_lines
 from meterlex.llm.near_duplicates import near_duplicate_groups
 from meterlex.llm.queries import END_ID, tokenizer_json
@@ -41,24 +42,24 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     # Written, so that every row keeps its number.
     rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicate_groups(rows, "_row", percent=NEAR_PERCENT).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "hash", "_row")
-    ids = rows.select("_row", "doc_id", F.xxhash64("text").alias("hash"))
-    groups = cut_lineage(groups.join(ids, "_row").select("_row", "component_id", order.alias("order")), "groups")
-    kept = groups.groupBy("component_id").agg(F.min_by("_row", "order").alias("_row"))
-    # What is dropped is written first: few rows, so that Spark can spare the texts a shuffle.
-    dropped = cut_lineage(groups.select("_row").join(kept, "_row", "left_anti"), "dropped")
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    with temporary_tables(spark):
+        groups = near_duplicate_groups(rows, "_row", percent=NEAR_PERCENT).select(F.col("doc_id").alias("_row"), "component_id")
+        order = F.struct(F.col("doc_id").isNull(), "doc_id", "hash", "_row")
+        ids = rows.select("_row", "doc_id", F.xxhash64("text").alias("hash"))
+        groups = cut_lineage(groups.join(ids, "_row").select("_row", "component_id", order.alias("order")), "groups")
+        kept = groups.groupBy("component_id").agg(F.min_by("_row", "order").alias("_row"))
+        dropped = cut_lineage(groups.select("_row").join(kept, "_row", "left_anti"), "dropped", keep=True)
+    return drop_rows(rows, dropped, "_row").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark, whether or not they have an id."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     keyed = docs.withColumn("_key", _content_key("text"))
-    found = find_passages(build_index(keyed, "_key"), benchmark).where(words_hit(F.col("matches")) > 0)
-    # Written first, so that Spark sees how few they are and need not shuffle the texts.
-    dropped = cut_lineage(found.select(F.col("doc_id").alias("_key")), "dropped")
-    return keyed.join(dropped, "_key", "left_anti").select(docs.columns)
+    with temporary_tables(spark):
+        found = find_passages(build_index(keyed, "_key"), benchmark).where(words_hit(F.col("matches")) > 0)
+        dropped = cut_lineage(found.select(F.col("doc_id").alias("_key")), "dropped", keep=True)
+    return drop_rows(keyed, dropped, "_key").select(docs.columns)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -92,5 +93,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir``, each result being written and reread."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, sf_dir), "pipeline")
+        with temporary_tables(spark):
+            docs = cut_lineage(stage(spark, docs, sf_dir), "pipeline", keep=True)
     return docs

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,8 @@ SMALL_PAGES = {"parquet.page.size.row.check.min": 1}
 # Rows go to Python in batches, by default of up to 64 MB. A task holds its batch twice, in Spark
 # and in the Python worker, and neither gives all of that memory back.
 BATCH_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+# The tables written so far in each open block of ``temporary_tables``, the innermost last.
+_temporary: ContextVar[tuple[list[str], ...]] = ContextVar("temporary", default=())
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,15 +43,37 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/meterlex/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``cut_lineage`` writes in this block when the block ends.
+
+    What is still needed then has to be written with ``keep``; it goes with the enclosing
+    block, if there is one.
+    """
+    written: list[str] = []
+    token = _temporary.set((*_temporary.get(), written))
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for table in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(table)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def cut_lineage(df: DataFrame, name: str = "stage", keep: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
     Used where a result is reused or iterated on: the plan restarts from the written
     table, so a lost executor recomputes from there rather than from the sources, and
     iterative plans stay short. Writing a table is one pass; an eager RDD checkpoint
-    would compute its input twice (once to count, once to save).
+    would compute its input twice (once to count, once to save). The table stays, unless it
+    is written in a block of ``temporary_tables`` and without ``keep``.
     """
     path = new_output_dir(df.sparkSession, name)
+    blocks = _temporary.get()[: -1 if keep else None]
+    if blocks:
+        blocks[-1].append(path)
     df.write.options(**SMALL_PAGES).parquet(path)
     return df.sparkSession.read.parquet(path)
 
